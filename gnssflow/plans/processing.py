@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gnssflow.operators import matching, profiles as prof, runner, runs as run_reports, \
     solutions
+from gnssflow.plans.matching import WORK_ITEMS_SQL as _WORK
 from gnssflow.schemas import JOB_COLUMNS
 from gnssflow.session import new_run_dir
 from gnssflow.sources.results import replace_results
@@ -143,3 +144,115 @@ class ProcessRun:
             "run_id", "name", "profile", "obs_path", F.lit(None).cast("string").alias("host"),
             "exit_code", "log", "status"))
         self.stats = F.lit(self.wall_seconds)
+
+
+# Reference SQL (DuckDB) for the planning jobs.
+
+
+SCAN_PROFILES_SQL = """
+SELECT profile, min(config) AS config FROM profiles WHERE suffix(profile, '.conf') GROUP BY profile
+"""
+
+PLAN_JOBS_SQL = f"""
+SELECT w.*, p.profile
+FROM ({_WORK}) w, (SELECT DISTINCT profile FROM profiles WHERE suffix(profile, '.conf')) p
+"""
+
+JOBS_PER_OBSERVATION_SQL = f"""
+SELECT obs_path, min(name) AS name, count(*) AS jobs, count(DISTINCT nav_path) AS navs,
+       count(DISTINCT (clk_path, sp3_path, ionex_path)) AS bundles
+FROM ({PLAN_JOBS_SQL}) j GROUP BY obs_path
+"""
+
+SOLVER_PARTITION_PLAN_SQL = f"""
+SELECT count(*) AS jobs, CAST(16 AS INTEGER) AS executors,
+       CAST(CASE WHEN count(*) > 0 THEN least(16, count(*) // 20 + 1) ELSE 16 END AS INTEGER)
+         AS partitions
+FROM ({PLAN_JOBS_SQL}) j
+"""
+
+RESUME_PROCESSING_SQL = f"""
+SELECT j.* FROM ({PLAN_JOBS_SQL}) j
+WHERE NOT EXISTS (
+  SELECT 1 FROM solver_runs r
+  WHERE r.exit_code = 0 AND r.name = j.name AND r.profile = j.profile
+    AND r.obs_path = j.obs_path AND r.nav_path = j.nav_path AND r.clk_path = j.clk_path
+    AND r.sp3_path = j.sp3_path AND r.ionex_path = j.ionex_path
+    AND r.rover_time_start = j.rover_time_start AND r.rover_time_end = j.rover_time_end)
+"""
+
+_BASE = "regexp_extract({c}, '[^/]*$')"
+
+
+def _fmt(c: str) -> str:
+    return f"strftime(to_timestamp({c}) AT TIME ZONE 'UTC', '%Y/%m/%d %H:%M:%S')"
+
+
+JOB_SPECS_SQL = f"""
+WITH j AS (
+  SELECT *, substring(name, 1, greatest(length(name) - 4, 0)) || '_'
+            || substring(profile, 1, greatest(length(profile) - 5, 0)) || '.pos' AS output
+  FROM ({PLAN_JOBS_SQL}) x)
+SELECT name, obs_path, nav_path, profile, rover_time_start, rover_time_end, output,
+       ['-k', profile, '-ts', {_fmt('rover_time_start')}, '-te', {_fmt('rover_time_end')},
+        '-o', output, {_BASE.format(c='obs_path')}, {_BASE.format(c='nav_path')},
+        {_BASE.format(c='clk_path')}, {_BASE.format(c='sp3_path')},
+        {_BASE.format(c='ionex_path')}] AS args
+FROM j
+"""
+
+MISSING_INPUTS_SQL = f"""
+WITH t AS (SELECT DISTINCT obs_path, nav_path, clk_path, sp3_path, ionex_path FROM ({_WORK}) w),
+e AS (
+  SELECT t.*, u.pos, u.path FROM t,
+    (SELECT 1 AS pos, t.obs_path AS path UNION ALL SELECT 2, t.nav_path
+     UNION ALL SELECT 3, t.clk_path UNION ALL SELECT 4, t.sp3_path
+     UNION ALL SELECT 5, t.ionex_path) u),
+m AS (SELECT *, row_number() OVER (PARTITION BY obs_path, nav_path, clk_path, sp3_path,
+                                         ionex_path, path ORDER BY pos) AS k
+      FROM e WHERE path IS NULL OR path NOT IN (SELECT path FROM archive))
+SELECT obs_path, nav_path, clk_path, sp3_path, ionex_path,
+       list(path ORDER BY pos) AS missing
+FROM m WHERE k = 1 GROUP BY obs_path, nav_path, clk_path, sp3_path, ionex_path
+"""
+
+ATTACH_INPUTS_SQL = f"""
+SELECT j.*, a1.content AS obs_content, a2.content AS nav_content, a3.content AS clk_content,
+       a4.content AS sp3_content, a5.content AS ionex_content,
+       CAST((a1.path IS NULL)::INT + (a2.path IS NULL)::INT + (a3.path IS NULL)::INT
+            + (a4.path IS NULL)::INT + (a5.path IS NULL)::INT AS INTEGER) AS missing
+FROM ({PLAN_JOBS_SQL}) j
+LEFT JOIN archive a1 ON a1.path = j.obs_path LEFT JOIN archive a2 ON a2.path = j.nav_path
+LEFT JOIN archive a3 ON a3.path = j.clk_path LEFT JOIN archive a4 ON a4.path = j.sp3_path
+LEFT JOIN archive a5 ON a5.path = j.ionex_path
+"""
+
+
+def _localize_step(src: str, key: str) -> str:
+    value = f"trim(regexp_extract(config, '{key} *=([^\\n]*)', 1), ' ' || chr(9) || chr(13))"
+    return f"""
+SELECT profile,
+  CASE WHEN hit THEN regexp_replace(config, '{key}[^\\n]*',
+                       '{key}=' || regexp_extract(v, '[^/]*$'), 'g') ELSE config END AS config,
+  CASE WHEN hit THEN list_append(resources, v) ELSE resources END AS resources
+FROM (SELECT *, {value} AS v,
+             regexp_matches(config, '{key} *=')
+             AND {value} IN (SELECT path FROM aux_files) AS hit
+      FROM ({src}) s) x
+"""
+
+
+LOCALIZE_PROFILES_SQL = _localize_step(_localize_step(_localize_step(
+    "SELECT profile, config, []::VARCHAR[] AS resources FROM (" + SCAN_PROFILES_SQL + ") p",
+    "file-satantfile"), "file-rcvantfile"), "file-dcbfile")
+
+DISTINCT_RESOURCES_SQL = f"""
+SELECT DISTINCT unnest(resources) AS path FROM ({LOCALIZE_PROFILES_SQL}) l
+"""
+
+BIND_PROFILES_SQL = f"""
+SELECT j.*, regexp_replace(l.config, 'file-ionofile[^\\n]*',
+                           'file-ionofile=' || regexp_extract(j.ionex_path, '[^/]*$'), 'g')
+         AS config
+FROM ({PLAN_JOBS_SQL}) j LEFT JOIN ({LOCALIZE_PROFILES_SQL}) l ON j.profile = l.profile
+"""

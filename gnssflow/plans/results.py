@@ -127,3 +127,173 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         row = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Reference SQL (DuckDB) for the jobs above.  Whitespace is spelled out
+# (blank, tab, CR, LF, form feed, vertical tab) because patterns differ in
+# what '\s' covers.
+
+_TOKEN = r"[^ \t\r\n\f\v]+"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_STAMP = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.[0-9]{1,6}$"
+
+_DISTINCT_LINES = "(SELECT DISTINCT ON (run_id, line_no) * FROM solution_lines)"
+
+SPLIT_SOLUTION_LINES_SQL = f"""
+SELECT run_id, line_no, CAST(len(regexp_extract_all(line, '{_TOKEN}')) AS INTEGER) AS tokens,
+       CASE WHEN length(line) <= 1 OR starts_with(line, '%') THEN 'ignored'
+            WHEN len(regexp_extract_all(line, '{_TOKEN}')) = 15 THEN 'valid'
+            ELSE 'invalid' END AS status
+FROM {_DISTINCT_LINES}
+"""
+
+
+def _parsed_sql(lines: str) -> str:
+    return f"""
+WITH v AS (
+  SELECT run_id, line_no, name, profile, line, regexp_extract_all(line, '{_TOKEN}') AS t
+  FROM {lines} WHERE NOT (length(line) <= 1 OR starts_with(line, '%'))),
+s AS (
+  SELECT *, t[1] || ' ' || t[2] AS stamp FROM v WHERE len(t) = 15),
+f AS (
+  SELECT *,
+    CAST(regexp_extract(stamp, '{_STAMP}', 1) AS INTEGER) AS y,
+    CAST(regexp_extract(stamp, '{_STAMP}', 2) AS INTEGER) AS mo,
+    CAST(regexp_extract(stamp, '{_STAMP}', 3) AS INTEGER) AS d,
+    CAST(regexp_extract(stamp, '{_STAMP}', 4) AS INTEGER) AS h,
+    CAST(regexp_extract(stamp, '{_STAMP}', 5) AS INTEGER) AS mi,
+    CAST(regexp_extract(stamp, '{_STAMP}', 6) AS INTEGER) AS sec,
+    list_bool_and(list_transform(t[3:15], lambda x: regexp_full_match(x, '{_NUMBER}'))) AS nums_ok
+  FROM s WHERE regexp_full_match(stamp, '{_STAMP}')),
+p AS (
+  SELECT *, CASE WHEN h < 24 AND mi < 60 AND sec < 60 AND nums_ok
+                  AND try(make_date(y, mo, d)) IS NOT NULL
+             THEN CAST(date_diff('day', DATE '1970-01-01', make_date(y, mo, d)) AS BIGINT) * 86400
+                  + h * 3600 + mi * 60 + sec END AS ts
+  FROM f)
+"""
+
+
+_POSITION_COLUMNS = ", ".join(
+    f"CAST(t[{i + 3}] AS DOUBLE) AS {c}" for i, c in enumerate(
+        ["latitude", "longitude", "height", "Q", "ns", "sdn_m", "sde_m", "sdu_m", "sdne_m",
+         "sdeu_m", "sdun_m", "age_s", "ratio"]))
+_LABEL = "substring(name, 1, greatest(length(name) - 4, 0)) || '_' || profile"
+
+PARSE_POSITIONS_SQL = _parsed_sql(_DISTINCT_LINES) + f"""
+SELECT run_id, line_no, {_LABEL} AS name, ts AS Timestamp, {_POSITION_COLUMNS}
+FROM p WHERE ts IS NOT NULL
+"""
+
+_OK_LINES = (f"(SELECT * FROM {_DISTINCT_LINES} l WHERE run_id IN "
+             "(SELECT run_id FROM solver_runs WHERE exit_code = 0))")
+
+LOAD_RESULTS_SQL = _parsed_sql(_OK_LINES) + f"""
+SELECT {_LABEL} AS name, ts AS Timestamp, {_POSITION_COLUMNS} FROM p WHERE ts IS NOT NULL
+"""
+
+INVALID_SOLUTION_LINES_SQL = _parsed_sql(_OK_LINES) + """
+SELECT run_id, line_no, name, profile, line, 'token_count' AS reason FROM v WHERE len(t) <> 15
+UNION ALL
+SELECT s.run_id, s.line_no, s.name, s.profile, s.line, 'bad_value' AS reason
+FROM s LEFT JOIN p ON s.run_id = p.run_id AND s.line_no = p.line_no WHERE p.ts IS NULL
+"""
+
+_RESULTS = f"({LOAD_RESULTS_SQL})"
+_DAY = "(DATE '1970-01-01' + CAST(floor(Timestamp / 86400) AS INTEGER))"
+
+DAILY_POSITIONS_SQL = f"""
+SELECT name, {_DAY} AS day, count(*) AS epochs, avg(latitude) AS latitude,
+       avg(longitude) AS longitude, avg(height) AS height, avg(sdu_m) AS sdu_mean
+FROM {_RESULTS} r GROUP BY 1, 2
+"""
+
+PROFILE_QUALITY_SQL = f"""
+WITH r AS (SELECT regexp_extract(name, '[^_]*$') AS profile, Q, sdu_m FROM {_RESULTS} x)
+SELECT profile, Q, count(*) AS positions,
+       count(*) / sum(count(*)) OVER (PARTITION BY profile) AS share, avg(sdu_m) AS sdu_mean
+FROM r GROUP BY profile, Q
+"""
+
+DUPLICATE_POSITIONS_SQL = f"""
+SELECT name, Timestamp, count(*) AS copies, count(DISTINCT height) AS heights,
+       max(height) - min(height) AS height_spread
+FROM {_RESULTS} r GROUP BY name, Timestamp HAVING count(*) >= 2
+"""
+
+PROFILE_COMPARISON_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN suffix(name, '_PPP.conf') THEN 'ppp'
+              WHEN suffix(name, '_SPP.conf') THEN 'spp' END AS kind,
+         substring(name, 1, length(name) - 9) AS stem, Timestamp, height FROM {_RESULTS} x)
+SELECT stem, Timestamp, avg(height) FILTER (WHERE kind = 'ppp') AS ppp_height,
+       avg(height) FILTER (WHERE kind = 'spp') AS spp_height,
+       avg(height) FILTER (WHERE kind = 'spp') - avg(height) FILTER (WHERE kind = 'ppp') AS dh
+FROM r WHERE kind IS NOT NULL GROUP BY stem, Timestamp
+HAVING count(*) FILTER (WHERE kind = 'ppp') > 0 AND count(*) FILTER (WHERE kind = 'spp') > 0
+"""
+
+POSITION_REPEATABILITY_SQL = f"""
+SELECT lower(substring(name, 1, 4)) AS station, regexp_extract(name, '[^_]*$') AS profile,
+       count(*) AS days, stddev_samp(height) AS height_sd
+FROM ({DAILY_POSITIONS_SQL}) d GROUP BY 1, 2
+"""
+
+FAILED_JOBS_SQL = """
+SELECT run_id, name, profile, obs_path, host, exit_code,
+       CASE WHEN exit_code IS NULL THEN 'stopped' ELSE 'failed' END AS status, log
+FROM solver_runs WHERE exit_code IS NULL OR exit_code <> 0
+"""
+
+SOLVER_STATS_SQL = """
+WITH a AS (
+  SELECT count(*) AS attempts, count(*) FILTER (WHERE exit_code = 0) AS successful,
+         count(*) FILTER (WHERE exit_code <> 0) AS failed,
+         count(*) FILTER (WHERE exit_code IS NULL) AS stopped,
+         coalesce(sum(seconds) FILTER (WHERE exit_code = 0), 0.0) AS solver_seconds,
+         (max(epoch_us(started) + seconds * 1e6) FILTER (WHERE seconds IS NOT NULL)
+          - min(epoch_us(started))) / 1e6 AS wall_seconds
+  FROM solver_runs)
+SELECT attempts, successful, failed, stopped, CAST(solver_seconds AS DOUBLE) AS solver_seconds,
+       CAST(wall_seconds AS DOUBLE) AS wall_seconds,
+       CASE WHEN wall_seconds > 0 THEN solver_seconds / wall_seconds END AS speedup
+FROM a
+"""
+
+SOLVER_TIME_BY_HOST_SQL = """
+SELECT host, count(*) AS attempts,
+       count(*) FILTER (WHERE exit_code IS NULL OR exit_code <> 0) AS unsuccessful,
+       sum(seconds) AS seconds_sum, max(seconds) AS seconds_max
+FROM solver_runs GROUP BY host
+"""
+
+SLOWEST_RUNS_SQL = """
+SELECT profile, CAST(rank AS INTEGER) AS rank, run_id, name, seconds FROM (
+  SELECT profile, row_number() OVER (PARTITION BY profile ORDER BY seconds DESC, run_id) AS rank,
+         run_id, name, seconds
+  FROM solver_runs WHERE exit_code = 0 AND seconds IS NOT NULL) WHERE rank <= 10
+"""
+
+LATEST_ATTEMPTS_SQL = """
+SELECT name, profile, obs_path, nav_path, clk_path, sp3_path, ionex_path, rover_time_start,
+       rover_time_end, count(*) AS attempts, arg_max(run_id, (started, run_id)) AS last_run_id,
+       arg_max(exit_code, (started, run_id)) AS last_exit_code,
+       coalesce(bool_or(exit_code = 0), false) AS done
+FROM solver_runs
+GROUP BY name, profile, obs_path, nav_path, clk_path, sp3_path, ionex_path, rover_time_start,
+         rover_time_end
+"""
+
+
+def _stage_counts_sql() -> str:
+    from gnssflow.plans.matching import PRODUCT_BUNDLES_SQL, ROVER_PAIRS_SQL, WORK_ITEMS_SQL
+    from gnssflow.plans.processing import PLAN_JOBS_SQL
+
+    parts = [("bundles", PRODUCT_BUNDLES_SQL), ("rover_pairs", ROVER_PAIRS_SQL),
+             ("work_items", WORK_ITEMS_SQL), ("jobs", PLAN_JOBS_SQL),
+             ("positions", LOAD_RESULTS_SQL)]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{stage}' AS stage, count(*) AS rows FROM ({sql}) x" for stage, sql in parts)
+
+
+STAGE_COUNTS_SQL = _stage_counts_sql()
