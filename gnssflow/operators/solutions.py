@@ -82,9 +82,14 @@ def _parsed(valid: DataFrame) -> DataFrame:
                         *[F.get("_v", i).alias(c) for i, c in enumerate(POSITION_VALUES)])
 
 
+def parsed_positions(classified: DataFrame) -> DataFrame:
+    """Typed positions of classified lines that are valid and parse."""
+    return _parsed(classified.where(F.col("status") == "valid"))
+
+
 def parse_positions(lines: DataFrame) -> DataFrame:
     """Typed positions of all valid, parseable lines, keyed by (run_id, line_no)."""
-    return _parsed(classify_lines(distinct_lines(lines)).where(F.col("status") == "valid"))
+    return parsed_positions(classify_lines(distinct_lines(lines)))
 
 
 def successful_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -101,7 +106,11 @@ def positions(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def invalid_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Lines of successful attempts that are neither ignored nor positions, with a reason."""
-    classified = classify_lines(distinct_lines(successful_lines(lines, runs)))
+    return invalid_of_classified(classify_lines(distinct_lines(successful_lines(lines, runs))))
+
+
+def invalid_of_classified(classified: DataFrame) -> DataFrame:
+    """Classified lines that are invalid or valid but unparseable, with the reason."""
     reason = F.when(F.col("status") == "invalid", F.lit("token_count")) \
               .when((F.col("status") == "valid") & ~F.coalesce(_parses(), F.lit(False)),
                     F.lit("bad_value"))
