@@ -110,40 +110,34 @@ def run_plan(spark: SparkSession, tables_dir: str, solver: runner.Solver,
 
 
 class ProcessRun:
-    """One processing run: solver runs, output lines, positions, failures and statistics.
+    """One processing run: solver attempts, output lines, positions, failures and statistics.
 
-    The runs are written once to the run folder and every later table is
-    derived from that copy, so the solver runs once per job.
+    The attempts are written once to the run folder and every later table is
+    derived from that stored copy, so the solver runs once per job however
+    many tables are read afterwards.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, solver: runner.Solver,
                  executors: int | None = None, results_table: str | None = None):
-        import time
-
         self.run_dir = new_run_dir(spark, "process")
-        started = time.time()
-        runs = run_plan(spark, tables_dir, solver, executors) \
-            .withColumn("run_id", F.monotonically_increasing_id()) \
-            .withColumn("started", F.current_timestamp())
-        runs.write.parquet(f"{self.run_dir}/runs")
-        self.wall_seconds = time.time() - started
+        attempts = run_plan(spark, tables_dir, solver, executors) \
+            .withColumn("run_id", F.monotonically_increasing_id())
+        attempts.write.parquet(f"{self.run_dir}/runs")
         self.runs = spark.read.parquet(f"{self.run_dir}/runs")
-        lines = self.runs.where(F.col("output").isNotNull()).select(
-            "run_id", "name", "profile",
-            F.posexplode(F.split(F.regexp_replace("output", "\n$", ""), "\n"))
-            .alias("pos", "line")) \
-            .select("run_id", "name", "profile", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    "line")
+        lines = (self.runs.where(F.col("output").isNotNull())
+                 .select("run_id", "name", "profile",
+                         F.posexplode(F.split(F.regexp_replace("output", "\n$", ""), "\n"))
+                         .alias("pos", "line"))
+                 .select("run_id", "name", "profile",
+                         (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
         lines.write.parquet(f"{self.run_dir}/solution_lines")
         self.lines = spark.read.parquet(f"{self.run_dir}/solution_lines")
         table = results_table or f"results_{self.run_dir.rsplit('-', 1)[-1]}"
         self.results = replace_results(spark, solutions.positions(self.lines, self.runs),
                                        f"{self.run_dir}/results", table)
         solutions.invalid_lines(self.lines, self.runs).write.parquet(f"{self.run_dir}/invalid")
-        self.failures = run_reports.failed_jobs(self.runs.select(
-            "run_id", "name", "profile", "obs_path", F.lit(None).cast("string").alias("host"),
-            "exit_code", "log", "status"))
-        self.stats = F.lit(self.wall_seconds)
+        self.failures = run_reports.failed_jobs(self.runs)
+        self.stats = run_reports.solver_stats(self.runs)
 
 
 # Reference SQL (DuckDB) for the planning jobs.

@@ -111,6 +111,13 @@ def latest_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_reports.latest_attempts(_runs(spark, tables_dir))
 
 
+def solver_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted solver seconds of successful attempts, with a held-out split."""
+    from gnssflow.operators.cost_model import solver_cost_model as model
+
+    return model(_runs(spark, tables_dir))
+
+
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of bundles, rover pairs, work items, jobs and positions."""
     from gnssflow.operators import matching
