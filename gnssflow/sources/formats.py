@@ -91,16 +91,16 @@ def _header_end_line(text: Column) -> Column:
     return F.when(pos > 0, F.size(F.split(F.substring(text, F.lit(1), pos), "\n")))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """One row per line: ``path, name, header_end, line_no, line``."""
+def _lines(texts: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per line: ``path, name, header_end, line_no, line`` (plus ``extra``)."""
+    keep = ["path", "name", *(extra or [])]
     # The header line is found before exploding, so the file text is not
     # carried into every line row.
     return (texts
-            .select("path", "name", _header_end_line(F.col("text")).alias("header_end"),
+            .select(*keep, _header_end_line(F.col("text")).alias("header_end"),
                     F.split("text", _LINE_BREAK).alias("lines"))
-            .select("path", "name", "header_end",
-                    F.posexplode("lines").alias("pos", "line"))
-            .select("path", "name", "header_end", (F.col("pos") + 1).alias("line_no"), "line"))
+            .select(*keep, "header_end", F.posexplode("lines").alias("pos", "line"))
+            .select(*keep, "header_end", (F.col("pos") + 1).alias("line_no"), "line"))
 
 
 def _fields(line: Column, pattern: str, groups: range) -> list[Column]:
@@ -112,13 +112,7 @@ def _numbers(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"[0-9]+(?:\.[0-9]+)?"), F.lit(0))
 
 
-def obs_epochs(texts: DataFrame) -> DataFrame:
-    """Observation epochs of RINEX observation files, in file order.
-
-    Records with event flags 2 to 5 are not epochs; satellite and data lines
-    never match the fixed epoch-line layouts.
-    """
-    lines = _lines(texts.where(format_of(F.col("first_line")) == "obs"))
+def _obs_records(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     v3 = F.substring(line, 1, 1) == ">"
     records = (lines.where((F.col("line_no") > F.col("header_end"))
@@ -130,6 +124,31 @@ def obs_epochs(texts: DataFrame) -> DataFrame:
                        year, F.get(n, 1), F.get(n, 2), F.get(n, 3), F.get(n, 4), F.get(n, 5))
 
 
+def obs_epochs(texts: DataFrame) -> DataFrame:
+    """Observation epochs of RINEX observation files, in file order.
+
+    Records with event flags 2 to 5 are not epochs; satellite and data lines
+    never match the fixed epoch-line layouts.
+    """
+    return _obs_records(_lines(texts.where(format_of(F.col("first_line")) == "obs")))
+
+
+def line_epochs(texts: DataFrame) -> DataFrame:
+    """Records of the one-line formats (observation, clock, orbit) in one pass.
+
+    Lines of every such file are exploded once; each line is matched by its
+    file's reader.  Output ``path, reader, line_no, epoch``.
+    """
+    reader = format_of(F.col("first_line"))
+    lines = _lines(texts.withColumn("reader", reader).where(F.col("reader").isin("obs", "clk", "sp3")),
+                   extra=["reader"])
+    parts = []
+    for name, fn in (("obs", _obs_records), ("clk", _clock_records), ("sp3", _orbit_records)):
+        parts.append(fn(lines.where(F.col("reader") == name))
+                     .select("path", F.lit(name).alias("reader"), "line_no", "epoch"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def _with_epoch(records: DataFrame, *fields: Column) -> DataFrame:
     """``path, name, line_no, epoch`` from calendar field expressions over ``records``."""
     with_fields = evaluate_once(records.withColumn("line_no", F.col("line_no").cast("int")),
@@ -139,21 +158,27 @@ def _with_epoch(records: DataFrame, *fields: Column) -> DataFrame:
             .where(F.col("epoch").isNotNull()))
 
 
-def clock_epochs(texts: DataFrame) -> DataFrame:
-    """Satellite clock record epochs of RINEX clock files."""
-    lines = _lines(texts.where(format_of(F.col("first_line")) == "clk"))
+def _clock_records(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     return _with_epoch(lines.where((F.col("line_no") > F.col("header_end")) & line.rlike(_CLOCK)),
                        *_fields(line, _CLOCK, range(1, 7)))
 
 
-def orbit_epochs(texts: DataFrame) -> DataFrame:
-    """Epoch header times of SP3 precise orbit files."""
-    lines = _lines(texts.where(format_of(F.col("first_line")) == "sp3"))
+def clock_epochs(texts: DataFrame) -> DataFrame:
+    """Satellite clock record epochs of RINEX clock files."""
+    return _clock_records(_lines(texts.where(format_of(F.col("first_line")) == "clk")))
+
+
+def _orbit_records(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     return _with_epoch(lines.where(line.rlike(_ORBIT)), *_fields(line, _ORBIT, range(1, 7)))
 
 
+def orbit_epochs(texts: DataFrame) -> DataFrame:
+    """Epoch header times of SP3 precise orbit files."""
+    return _orbit_records(_lines(texts.where(format_of(F.col("first_line")) == "sp3")))
+
+
 def _nav_value(line: Column, v3: Column, field: int) -> Column:
     """Field ``field`` (1-based, 19 characters, 'D' exponents) of a broadcast-orbit line."""
     start = F.when(v3, F.lit(5)).otherwise(F.lit(4)) + F.lit(19 * (field - 1))
