@@ -127,3 +127,20 @@ def product_days(catalog: DataFrame, bundles: DataFrame) -> DataFrame:
     return (days.join(per_day, "day", "left")
             .select("day", "has_clk", "has_sp3", "has_ionex",
                     F.coalesce("bundles", F.lit(0)).cast("long").alias("bundles")))
+
+
+def orphaned_archive_files(archive: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored files that no catalog entry points to: ``path, length``.
+
+    Only paths are compared; the stored bytes are never shuffled.
+    """
+    registered = catalog.where(F.col("path").isNotNull()).select("path").distinct()
+    return (archive.select("path", F.length("content").cast("long").alias("length"))
+            .join(registered, "path", "left_anti"))
+
+
+def unarchived_catalog_entries(catalog: DataFrame, archive: DataFrame) -> DataFrame:
+    """Catalog rows (repeats kept) whose archive path holds no stored bytes."""
+    stored = archive.select("path")
+    return (catalog.where(F.col("path").isNotNull())
+            .join(stored, "path", "left_anti").select(*CATALOG_COLUMNS))

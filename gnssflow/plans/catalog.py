@@ -59,6 +59,18 @@ def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_checks.observation_gaps(_catalog(spark, tables_dir))
 
 
+def orphaned_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored archive files no catalog entry points to."""
+    return catalog_checks.orphaned_archive_files(read_table(spark, tables_dir, "archive"),
+                                                 _catalog(spark, tables_dir))
+
+
+def unarchived_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries whose archive path holds no stored bytes."""
+    return catalog_checks.unarchived_catalog_entries(_catalog(spark, tables_dir),
+                                                     read_table(spark, tables_dir, "archive"))
+
+
 def dedupe_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite a working copy of the catalog without exact repeats, swapping it in one step."""
     run = new_run_dir(spark, "dedupe_catalog")
@@ -131,3 +143,13 @@ m AS (
 SELECT station, reach AS gap_start, lo AS gap_end, lo - reach AS gap_s
 FROM m WHERE reach IS NOT NULL AND lo - reach > 3600
 """
+
+ORPHANED_ARCHIVE_FILES_SQL = """
+SELECT path, CAST(octet_length(content) AS BIGINT) AS length FROM archive
+WHERE path NOT IN (SELECT path FROM gnss_files WHERE path IS NOT NULL)
+"""
+
+UNARCHIVED_CATALOG_ENTRIES_SQL = """
+SELECT name, type, path, time_start, time_end FROM gnss_files
+WHERE path IS NOT NULL AND path NOT IN (SELECT path FROM archive)
+"""

@@ -17,6 +17,9 @@ CASES = [
     ("dedupe_catalog", C.dedupe_catalog, C.DEDUPE_CATALOG_SQL),
     ("open_catalog", C.open_catalog, C.OPEN_CATALOG_SQL),
     ("observation_gaps", C.observation_gaps, C.OBSERVATION_GAPS_SQL),
+    ("orphaned_archive_files", C.orphaned_archive_files, C.ORPHANED_ARCHIVE_FILES_SQL),
+    ("unarchived_catalog_entries", C.unarchived_catalog_entries,
+     C.UNARCHIVED_CATALOG_ENTRIES_SQL),
 ]
 
 
