@@ -54,12 +54,13 @@ def band_join(left: DataFrame, right: DataFrame, left_value: str, right_value: s
 
 def overlap_bin_join(left: DataFrame, right: DataFrame, left_lo: Column, left_hi: Column,
                      right_lo: Column, right_hi: Column, width: int,
-                     condition: Column) -> DataFrame:
+                     condition: Column, broadcast_right: bool = False) -> DataFrame:
     """Join rows whose closed intervals overlap, plus ``condition``.
 
     Each side is repeated over the ``width``-second bins its interval touches;
     a pair is kept only in the first bin both touch, so it appears once.
-    ``condition`` must imply the overlap.
+    ``condition`` must imply the overlap.  ``broadcast_right`` broadcasts the
+    binned right side (for a side whose size was checked).
     """
     def binned(df: DataFrame, lo: Column, hi: Column, tag: str) -> DataFrame:
         first = F.floor(lo / F.lit(width)).cast("long")
@@ -70,7 +71,7 @@ def overlap_bin_join(left: DataFrame, right: DataFrame, left_lo: Column, left_hi
 
     l = binned(left, F.least(left_lo, left_hi), F.greatest(left_lo, left_hi), "l")
     r = binned(right, F.least(right_lo, right_hi), F.greatest(right_lo, right_hi), "r")
-    joined = l.join(r, "_bin")
+    joined = l.join(F.broadcast(r) if broadcast_right else r, "_bin")
     home = F.greatest(F.col("_first_l"), F.col("_first_r"))
     return (joined.where((F.col("_bin") == home) & condition)
             .drop("_bin", "_first_l", "_first_r"))

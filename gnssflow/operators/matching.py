@@ -88,18 +88,19 @@ def work_items(pairs: DataFrame, bundles: DataFrame,
                broadcast_limit: int = BROADCAST_BUNDLES) -> DataFrame:
     """Rover pairs whose window lies inside a bundle window (both ends inclusive).
 
-    Bundles are about one per product day, so they are broadcast after a row
-    count check.  Beyond the limit an exact binned overlap join is used: the
-    containment test implies the two windows, taken as intervals, overlap.
+    The containment test implies the two windows, taken as intervals,
+    overlap, so the join is an equi-join on day bins of both windows with the
+    exact test as a residual: each pair meets only the bundles of its own
+    days, never all bundles.  Bundles are about one per product day, so the
+    binned bundles are broadcast after a row count check, and shuffled with
+    the pairs beyond it.
     """
     cond = (F.col("rover_time_start") >= F.col("sat_time_start")) & \
         (F.col("rover_time_end") <= F.col("sat_time_end"))
     b = bundles.where(F.col("sat_time_start").isNotNull() & F.col("sat_time_end").isNotNull())
-    if small_enough(b, broadcast_limit):
-        joined = pairs.join(F.broadcast(b), cond)
-    else:
-        joined = overlap_bin_join(pairs, b, F.col("rover_time_start"), F.col("rover_time_end"),
-                                  F.col("sat_time_start"), F.col("sat_time_end"), DAY_S, cond)
+    joined = overlap_bin_join(pairs, b, F.col("rover_time_start"), F.col("rover_time_end"),
+                              F.col("sat_time_start"), F.col("sat_time_end"), DAY_S, cond,
+                              broadcast_right=small_enough(b, broadcast_limit))
     return joined.select(*WORK_ITEM_COLUMNS)
 
 

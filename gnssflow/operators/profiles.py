@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gnssflow.functions import basename, drop_suffix, first_option_value, format_epoch, \
     replace_option
+from gnssflow.operators.joins import small_enough
 from gnssflow.schemas import JOB_COLUMNS, WORK_ITEM_COLUMNS
 
 # Profile keys naming auxiliary files, in the order they are resolved.
@@ -134,11 +135,13 @@ def partition_plan(job_count: F.Column, executors: int) -> F.Column:
 def attach_inputs(jobs: DataFrame, archive: DataFrame) -> DataFrame:
     """Each job with the archived bytes of its five input files and a missing count.
 
-    Only the archive rows the jobs need are read into the joins: the needed
-    paths are collected with a semi join first, so the archive itself is
-    never shuffled.
+    Only the archive rows the jobs need enter the joins: the distinct needed
+    paths are broadcast (after a row count check) into a semi join, so the
+    archive is filtered where it is read instead of being shuffled.
     """
     needed = jobs.select(F.explode(F.array(*INPUT_COLUMNS)).alias("path")).distinct()
+    if small_enough(needed):
+        needed = F.broadcast(needed)
     stored = archive.select("path", "content").join(needed, "path", "left_semi")
     out = jobs
     for c in INPUT_COLUMNS:
