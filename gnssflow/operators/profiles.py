@@ -133,7 +133,7 @@ def partition_plan(job_count: F.Column, executors: int) -> F.Column:
 
 
 def attach_inputs(jobs: DataFrame, archive: DataFrame) -> DataFrame:
-    """Each job with the archived bytes of its five input files and a missing count.
+    """Each row (job or work item) with the archived bytes of its five inputs and a missing count.
 
     Only the archive rows the jobs need enter the joins: the distinct needed
     paths are broadcast (after a row count check) into a semi join, so the

@@ -101,10 +101,14 @@ def resume_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_plan(spark: SparkSession, tables_dir: str, solver: runner.Solver,
              executors: int | None = None) -> DataFrame:
-    """Run ``solver`` for every planned job (not stored; see ``process``)."""
+    """Run ``solver`` for every planned job (not stored; see ``ProcessRun``).
+
+    File bytes are attached once per work item, not once per job; the solver
+    task then runs the item's jobs one after another on the staged files.
+    """
     localized = _localized(spark, tables_dir)
-    jobs = prof.bind_profiles(plan(spark, tables_dir), localized)
-    with_inputs = prof.attach_inputs(jobs, read_table(spark, tables_dir, "archive"))
+    items = runner.jobs_by_work_item(prof.bind_profiles(plan(spark, tables_dir), localized))
+    with_inputs = prof.attach_inputs(items, read_table(spark, tables_dir, "archive"))
     resources = [r["path"] for r in prof.distinct_resources(localized).collect()]
     return runner.run_jobs(with_inputs, solver, resources, executors)
 
