@@ -30,13 +30,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``tokens`` (the token array), ``token_count`` and ``status``."""
     line = F.col("line")
-    toks = tokens(line)
     ignored = (F.length(line) <= 1) | line.startswith("%")
     status = F.when(ignored, F.lit("ignored")) \
-              .when(F.size("tokens") == TOKENS_PER_LINE, F.lit("valid")) \
+              .when(F.col("token_count") == TOKENS_PER_LINE, F.lit("valid")) \
               .otherwise(F.lit("invalid"))
-    return lines.withColumn("tokens", toks).withColumn("status", status) \
-        .withColumn("token_count", F.size("tokens").cast("int"))
+    with_tokens = evaluate_once(lines, lines.columns, [tokens(line).alias("tokens")])
+    return with_tokens.withColumn("token_count", F.size("tokens").cast("int")) \
+        .withColumn("status", status)
 
 
 def split_solution_lines(lines: DataFrame) -> DataFrame:
@@ -58,11 +58,15 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     """
     t = F.col("tokens")
     stamp = F.concat_ws(" ", F.get(t, 0), F.get(t, 1))
-    parts = [F.regexp_extract(stamp, _DATE_TIME, g) for g in range(1, 7)]
     numbers = F.array_join(F.slice(t, 3, len(POSITION_VALUES)), " ")
     fields = evaluate_once(lines, lines.columns,
-                           [stamp.rlike(_DATE_TIME).alias("_stamp_ok"), *time_fields(*parts),
-                            numbers.rlike(_THIRTEEN_NUMBERS).alias("_numbers_ok")])
+                           [stamp.alias("_stamp"), numbers.alias("_numbers")])
+    # Once the stamp matches its pattern, its fields sit at fixed positions.
+    fields = evaluate_once(fields, lines.columns,
+                           [F.col("_stamp").rlike(_DATE_TIME).alias("_stamp_ok"),
+                            *time_fields(*[F.substring("_stamp", pos, n) for pos, n in
+                                           ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]),
+                            F.col("_numbers").rlike(_THIRTEEN_NUMBERS).alias("_numbers_ok")])
     timestamp = F.when(F.col("_stamp_ok"), epoch_of_fields())
     return evaluate_once(fields, lines.columns + ["_numbers_ok"],
                          [timestamp.alias("Timestamp")])
