@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import statistics
 
@@ -86,3 +87,20 @@ def test_robust_daily_coordinates_brute_force(spark):
         assert (g.kept, g.dropped, g.rounds) == (kept, dropped, rounds)
         assert math.isclose(g.height, height, rel_tol=1e-12)
     assert got["stn1_PPP.conf"].rounds >= 3
+
+
+def test_robust_daily_coordinates_on_stored_results(spark):
+    results = sol.positions(spark.read.parquet(f"{tables('sf0.01')}/solution_lines.parquet"),
+                            spark.read.parquet(f"{tables('sf0.01')}/solver_runs.parquet"))
+    groups = {}
+    for r in results.collect():
+        groups.setdefault((r.name, r.Timestamp // 86400), []).append(
+            (r.latitude, r.longitude, r.height))
+    got = {(r.name, (r.day - dt.date(1970, 1, 1)).days): r
+           for r in pos.robust_daily_coordinates(results).collect()}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        kept, dropped, rounds, height = _robust_plain(rows)
+        g = got[key]
+        assert (g.kept, g.dropped, g.rounds) == (kept, dropped, rounds), key
+        assert math.isclose(g.height, height, rel_tol=1e-9)
