@@ -109,7 +109,8 @@ def run_plan(spark: SparkSession, tables_dir: str, solver: runner.Solver,
     localized = _localized(spark, tables_dir)
     items = runner.jobs_by_work_item(prof.bind_profiles(plan(spark, tables_dir), localized))
     with_inputs = prof.attach_inputs(items, read_table(spark, tables_dir, "archive"))
-    resources = [r["path"] for r in prof.distinct_resources(localized).collect()]
+    resources = runner.ship_resources(
+        spark, [r["path"] for r in prof.distinct_resources(localized).collect()])
     return runner.run_jobs(with_inputs, solver, resources, executors)
 
 
