@@ -19,9 +19,6 @@ from gnssflow.schemas import POSITION_VALUES, RESULTS
 TOKENS_PER_LINE = 15
 _DATE_TIME = (r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.[0-9]{1,6}$")
 
-RESULT_COLUMNS = [f.name for f in RESULTS.fields]
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (run_id, line_no): exact repeats of a line count once."""
     return lines.dropDuplicates(["run_id", "line_no"])

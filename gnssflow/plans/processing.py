@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gnssflow.operators import matching, profiles as prof, runner, runs as run_reports, \
     solutions
 from gnssflow.plans.matching import WORK_ITEMS_SQL as _WORK
-from gnssflow.schemas import JOB_COLUMNS
 from gnssflow.session import new_run_dir
 from gnssflow.sources.results import replace_results
 from gnssflow.sources.tables import read_table

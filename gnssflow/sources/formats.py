@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 from gnssflow.functions import epoch_of_fields, evaluate_once, time_fields
 
-EPOCH_SCHEMA_COLUMNS = ["path", "name", "line_no", "epoch"]
-
 # Line breaks: LF or CRLF.
 _LINE_BREAK = "\r?\n"
 

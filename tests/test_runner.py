@@ -8,7 +8,7 @@ import stat
 from conftest import tables
 
 from gnssflow.operators import profiles as prof
-from gnssflow.operators.runner import CommandSolver, run_jobs
+from gnssflow.operators.runner import CommandSolver
 from gnssflow.plans import processing
 
 
