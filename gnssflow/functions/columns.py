@@ -99,9 +99,32 @@ def time_fields(year: Column, month: Column, day: Column, hour: Column, minute:
     return [v.alias(n) for v, n in zip(vals, TIME_FIELDS)]
 
 
+def _epoch_sql(y: str, mo: str, d: str, h: str, mi: str, s: str) -> str:
+    """SQL text of ``epoch_from_fields`` over whole-number columns."""
+    yy = f"({y} - CASE WHEN {mo} <= 2 THEN 1 ELSE 0 END)"
+    era = f"floor({yy} / 400)"
+    yoe = f"({yy} - {era} * 400)"
+    doy = f"(floor((153 * ({mo} + CASE WHEN {mo} > 2 THEN -3 ELSE 9 END) + 2) / 5) + {d} - 1)"
+    doe = f"({yoe} * 365 + floor({yoe} / 4) - floor({yoe} / 100) + {doy})"
+    leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
+    month_days = (f"CASE WHEN {mo} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END "
+                  f"WHEN {mo} IN (4, 6, 9, 11) THEN 30 ELSE 31 END")
+    valid = (f"{mo} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {month_days} "
+             f"AND {h} BETWEEN 0 AND 23 AND {mi} BETWEEN 0 AND 59 AND {s} BETWEEN 0 AND 59")
+    days = f"({era} * 146097 + {doe} - 719468)"
+    return (f"CASE WHEN {valid} THEN CAST({days} * 86400 + {h} * 3600 + {mi} * 60 + {s} "
+            f"AS BIGINT) END")
+
+
+_EPOCH_OF_FIELDS_SQL = _epoch_sql(*TIME_FIELDS)
+
+
 def epoch_of_fields() -> Column:
-    """Epoch from the columns made by ``time_fields``; see ``epoch_from_fields``."""
-    return epoch_from_fields(*[F.col(n) for n in TIME_FIELDS])
+    """Epoch from the columns made by ``time_fields``; see ``epoch_from_fields``.
+
+    Built from one SQL expression, so the plan costs a single call to make.
+    """
+    return F.expr(_EPOCH_OF_FIELDS_SQL)
 
 
 def epoch_from_fields(year: Column, month: Column, day: Column, hour: Column,

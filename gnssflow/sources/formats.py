@@ -71,16 +71,20 @@ def as_text(files: DataFrame) -> DataFrame:
                         F.regexp_replace(F.substring_index("text", "\n", 1), "\r$", "")))
 
 
-def format_of(first_line: Column) -> Column:
-    """Which reader applies, from the first line; null when none does."""
-    label = F.substring(first_line, 61, 20)
-    kind = F.substring(first_line, 21, 1)
-    rinex = label.startswith("RINEX VERSION / TYPE")
-    return (F.when(rinex & (kind == "O"), F.lit("obs"))
-            .when(rinex & kind.isin("N", "G", "H"), F.lit("nav"))
-            .when(rinex & (kind == "C"), F.lit("clk"))
-            .when(label.startswith("IONEX VERSION / TYPE"), F.lit("ionex"))
-            .when(first_line.rlike("^#[A-Za-z][PV]"), F.lit("sp3")))
+# Which reader applies to a file, from its first line (RINEX and IONEX
+# labels in columns 61-80, the RINEX file type in column 21).
+_FORMAT_OF_SQL = """
+CASE WHEN startswith(substring(first_line, 61, 20), 'RINEX VERSION / TYPE') THEN
+       CASE substring(first_line, 21, 1) WHEN 'O' THEN 'obs' WHEN 'N' THEN 'nav'
+            WHEN 'G' THEN 'nav' WHEN 'H' THEN 'nav' WHEN 'C' THEN 'clk' END
+     WHEN startswith(substring(first_line, 61, 20), 'IONEX VERSION / TYPE') THEN 'ionex'
+     WHEN first_line RLIKE '^#[A-Za-z][PV]' THEN 'sp3' END
+"""
+
+
+def format_of() -> Column:
+    """Which reader applies, from the ``first_line`` column; null when none does."""
+    return F.expr(_FORMAT_OF_SQL)
 
 
 def _header_end_line(text: Column) -> Column:
@@ -128,7 +132,7 @@ def obs_epochs(texts: DataFrame) -> DataFrame:
     Records with event flags 2 to 5 are not epochs; satellite and data lines
     never match the fixed epoch-line layouts.
     """
-    return _obs_records(_lines(texts.where(format_of(F.col("first_line")) == "obs")))
+    return _obs_records(_lines(texts.where(format_of() == "obs")))
 
 
 def line_epochs(texts: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def line_epochs(texts: DataFrame) -> DataFrame:
     Lines of every such file are exploded once; each line is matched by its
     file's reader.  Output ``path, reader, line_no, epoch``.
     """
-    reader = format_of(F.col("first_line"))
+    reader = format_of()
     lines = _lines(texts.withColumn("reader", reader).where(F.col("reader").isin("obs", "clk", "sp3")),
                    extra=["reader"])
     parts = []
@@ -164,7 +168,7 @@ def _clock_records(lines: DataFrame) -> DataFrame:
 
 def clock_epochs(texts: DataFrame) -> DataFrame:
     """Satellite clock record epochs of RINEX clock files."""
-    return _clock_records(_lines(texts.where(format_of(F.col("first_line")) == "clk")))
+    return _clock_records(_lines(texts.where(format_of() == "clk")))
 
 
 def _orbit_records(lines: DataFrame) -> DataFrame:
@@ -174,7 +178,7 @@ def _orbit_records(lines: DataFrame) -> DataFrame:
 
 def orbit_epochs(texts: DataFrame) -> DataFrame:
     """Epoch header times of SP3 precise orbit files."""
-    return _orbit_records(_lines(texts.where(format_of(F.col("first_line")) == "sp3")))
+    return _orbit_records(_lines(texts.where(format_of() == "sp3")))
 
 
 def _nav_value(line: Column, v3: Column, field: int) -> Column:
@@ -192,7 +196,7 @@ def nav_epochs(texts: DataFrame) -> DataFrame:
     Other records (eight lines) give GPS week and time of ephemeris, from field
     1 of line 4 and field 3 of line 6: epoch = GPS origin + week * 604800 + toe.
     """
-    nav = texts.where(format_of(F.col("first_line")) == "nav")
+    nav = texts.where(format_of() == "nav")
     first = F.col("first_line")
     version = F.trim(F.substring(first, 1, 9)).try_cast("double")
     kind = F.substring(first, 21, 1)
@@ -247,7 +251,7 @@ def nav_epochs(texts: DataFrame) -> DataFrame:
 
 def ionex_epochs(texts: DataFrame) -> DataFrame:
     """Map epochs of IONEX files: 'EPOCH OF CURRENT MAP' lines inside TEC maps."""
-    ion = texts.where(format_of(F.col("first_line")) == "ionex").select(
+    ion = texts.where(format_of() == "ionex").select(
         "path", "name", F.split("text", _LINE_BREAK).alias("lines"))
     lines = F.col("lines")
     idx = F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1)))
