@@ -76,18 +76,19 @@ def duplicate_positions(results: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def robust_daily_coordinates(results: DataFrame, sigmas: float = 3.0,
-                             max_rounds: int = 1000) -> DataFrame:
+def robust_daily_coordinates(results: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Daily coordinates per label after iterative removal of height outliers.
 
     Each round computes the mean and population standard deviation of height
     over the kept rows of every still-active (name, day) group and drops kept
     rows with |height - mean| > sigmas * sd.  A group stops after the first
-    round that drops nothing; ``rounds`` counts that round too.
+    round that drops nothing; ``rounds`` counts that round too.  Every round
+    either finishes a group or drops at least one of its rows, so the loop
+    ends.
 
-    The rounds run as distributed aggregations and joins; only the number of
-    still-active groups reaches the driver.  The working set is checkpointed
-    every round so lineage stays short.
+    The rounds run as distributed aggregations and joins; only whether any
+    group is still active reaches the driver.  Each round's flagged rows are
+    checkpointed, so lineage stays one round deep.
     """
     spark: SparkSession = results.sparkSession
     _ensure_checkpoint_dir(spark)
@@ -117,11 +118,11 @@ def robust_daily_coordinates(results: DataFrame, sigmas: float = 3.0,
                          F.avg(F.when(F.col("kept"), F.col("height"))).alias("height"))
                     .withColumn("rounds", F.lit(rnd)))
         done = finished if done is None else done.unionByName(finished)
+        # The next round reads the checkpointed rows, so lineage stays one round deep.
         rows = (flagged.where(F.col("_any"))
                 .select("name", "day", "latitude", "longitude", "height",
-                        (F.col("kept") & ~F.col("_drop")).alias("kept"))
-                .checkpoint())
-        if rows.isEmpty() or rnd >= max_rounds:
+                        (F.col("kept") & ~F.col("_drop")).alias("kept")))
+        if rows.isEmpty():
             break
     return done.select("name", "day", "kept", "dropped", F.col("rounds").cast("int"),
                        "latitude", "longitude", "height")
