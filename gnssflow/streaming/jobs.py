@@ -50,8 +50,12 @@ def arrival_counts(raw_stream: DataFrame, output: str, checkpoint: str) -> DataF
     the output folder always holds the counts over everything seen so far.
     """
     spark = raw_stream.sparkSession
+    hour_us = 3_600_000_000
+    # The UTC hour, whatever the session time zone.
+    window_start = F.timestamp_micros(
+        F.floor(F.unix_micros("modified") / F.lit(hour_us)).cast("long") * F.lit(hour_us))
     counts = (raw_stream
-              .groupBy(F.date_trunc("hour", F.col("modified")).alias("window_start"))
+              .groupBy(window_start.alias("window_start"))
               .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
