@@ -109,7 +109,8 @@ def _epoch_sql(y: str, mo: str, d: str, h: str, mi: str, s: str) -> str:
     leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
     month_days = (f"CASE WHEN {mo} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END "
                   f"WHEN {mo} IN (4, 6, 9, 11) THEN 30 ELSE 31 END")
-    valid = (f"{mo} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {month_days} "
+    valid = (f"{y} BETWEEN 1 AND 9999 AND {mo} BETWEEN 1 AND 12 AND {d} >= 1 "
+             f"AND {d} <= {month_days} "
              f"AND {h} BETWEEN 0 AND 23 AND {mi} BETWEEN 0 AND 59 AND {s} BETWEEN 0 AND 59")
     days = f"({era} * 146097 + {doe} - 719468)"
     return (f"CASE WHEN {valid} THEN CAST({days} * 86400 + {h} * 3600 + {mi} * 60 + {s} "
@@ -142,7 +143,8 @@ def epoch_from_fields(year: Column, month: Column, day: Column, hour: Column,
     leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
     month_days = (F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
                   .when(m.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
-    valid = ((m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days) & (hh >= 0) & (hh < 24)
+    valid = ((y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
+             & (hh >= 0) & (hh < 24)
              & (mi >= 0) & (mi < 60) & (ss >= 0) & (ss < 60))
     # Days from 1970-01-01 of a civil date (era-based, valid for all years).
     yy = y - F.when(m <= 2, F.lit(1)).otherwise(F.lit(0))

@@ -130,8 +130,14 @@ def robust_daily_coordinates(results: DataFrame, sigmas: float = 3.0) -> DataFra
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the cluster's checkpoint folder; name one under the work folder only when unset."""
-    if spark.sparkContext.getCheckpointDir():
-        return
     from gnssflow.session import new_run_dir
 
-    spark.sparkContext.setCheckpointDir(new_run_dir(spark, "checkpoints"))
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(new_run_dir(spark, "checkpoints"))
+    elif not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", new_run_dir(spark, "checkpoints"))
