@@ -140,7 +140,10 @@ class ProcessRun:
         self.results = replace_results(spark, solutions.positions(self.lines, self.runs),
                                        f"{self.run_dir}/results", table)
         solutions.invalid_lines(self.lines, self.runs).write.parquet(f"{self.run_dir}/invalid")
-        self.failures = run_reports.failed_jobs(self.runs)
+        # Every attempt that did not succeed, with the runner's own status
+        # ('failed', 'stopped' or 'missing_input').
+        self.failures = self.runs.where(F.col("status") != "ok").select(
+            "run_id", "name", "profile", "obs_path", "host", "exit_code", "status", "log")
         self.stats = run_reports.solver_stats(self.runs)
 
 
