@@ -21,6 +21,11 @@ def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a row count shows it small; else unchanged."""
+    return F.broadcast(df) if small_enough(df, max_rows) else df
+
+
 def band_join(left: DataFrame, right: DataFrame, left_value: str, right_value: str,
               width: int, condition: Column, salt: int = 1,
               broadcast_right: bool | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gnssflow.functions import basename, drop_suffix, first_option_value, format_epoch, \
     replace_option
-from gnssflow.operators.joins import small_enough
+from gnssflow.operators.joins import broadcast_if_small
 from gnssflow.schemas import JOB_COLUMNS, WORK_ITEM_COLUMNS
 
 # Profile keys naming auxiliary files, in the order they are resolved.
@@ -43,12 +43,12 @@ def localize_profiles(profiles: DataFrame, aux_files: DataFrame) -> DataFrame:
     occurrence of the key through the end of its line becomes
     '<key>=<base name>' and the file joins ``resources``.
     """
-    available = aux_files.select(F.col("path").alias("_aux")).distinct()
+    available = broadcast_if_small(aux_files.select(F.col("path").alias("_aux")).distinct())
     out = profiles.select("profile", "config", F.array().cast("array<string>").alias("resources"))
     for key in AUX_KEYS:
         value = first_option_value("config", key)
         out = (out.withColumn("_value", value)
-               .join(F.broadcast(available), F.col("_value") == F.col("_aux"), "left"))
+               .join(available, F.col("_value") == F.col("_aux"), "left"))
         hit = F.col("_aux").isNotNull()
         out = out.select(
             "profile",
@@ -89,7 +89,7 @@ def bind_profiles(jobs: DataFrame, localized: DataFrame) -> DataFrame:
     """Each job's own profile text with the ionosphere file set to the job's map file."""
     texts = localized.select("profile", F.col("config").alias("_config"))
     bound = replace_option("_config", IONO_KEY, basename("ionex_path"))
-    return (jobs.join(F.broadcast(texts), "profile", "left")
+    return (jobs.join(broadcast_if_small(texts), "profile", "left")
             .select(*JOB_COLUMNS, bound.alias("config")))
 
 
@@ -145,8 +145,7 @@ def attach_inputs(jobs: DataFrame, archive: DataFrame) -> DataFrame:
     archive is filtered where it is read instead of being shuffled.
     """
     needed = jobs.select(F.explode(F.array(*INPUT_COLUMNS)).alias("path")).distinct()
-    if small_enough(needed):
-        needed = F.broadcast(needed)
+    needed = broadcast_if_small(needed)
     stored = archive.select("path", "content").join(needed, "path", "left_semi")
     out = jobs
     for c in INPUT_COLUMNS:

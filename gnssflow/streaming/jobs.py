@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gnssflow.operators import solutions
+from gnssflow.operators.joins import broadcast_if_small
 from gnssflow.plans.ingest import ingest
 from gnssflow.schemas import RESULTS
 from gnssflow.sources.archive import ArchiveTable
@@ -98,7 +99,7 @@ def load_results_stream(line_stream: DataFrame, runs: DataFrame, results_dir: st
     spark = line_stream.sparkSession
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    ok = F.broadcast(runs.where(F.col("exit_code") == 0).select("run_id").distinct())
+    ok = broadcast_if_small(runs.where(F.col("exit_code") == 0).select("run_id").distinct())
     lines = (line_stream.dropDuplicates(["run_id", "line_no"]).join(ok, "run_id"))
     classified = solutions.classify_lines(lines)
     positions = solutions.parsed_positions(classified).select(
