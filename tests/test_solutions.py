@@ -104,3 +104,21 @@ def test_robust_daily_coordinates_on_stored_results(spark):
         g = got[key]
         assert (g.kept, g.dropped, g.rounds) == (kept, dropped, rounds), key
         assert math.isclose(g.height, height, rel_tol=1e-9)
+
+
+def test_empty_load_writes_typed_table(spark, scratch_dir):
+    from gnssflow.schemas import RESULTS, SOLVER_RUNS
+    from gnssflow.sources.results import replace_results
+
+    lines = _lines(spark, ["% only a header", "x", "too few tokens"])
+    runs = spark.createDataFrame([], SOLVER_RUNS)
+    table = replace_results(spark, sol.positions(lines, runs), f"{scratch_dir}/results",
+                            "results_empty_case")
+    assert table.count() == 0 and table.schema == RESULTS
+    assert spark.read.schema(RESULTS).orc(f"{scratch_dir}/results").count() == 0
+    again = replace_results(spark, sol.positions(_lines(spark, [BASE]),
+                                                 spark.createDataFrame(
+                                                     [(1, "a", "b", "o", "n", "c", "s", "i", 0, 1,
+                                                       "h", None, 1.0, 0, None)], SOLVER_RUNS)),
+                            f"{scratch_dir}/results", "results_empty_case")
+    assert again.count() == 1
