@@ -103,6 +103,31 @@ def observation_gaps(catalog: DataFrame, min_gap_s: int = 3600,
                     (F.col("lo") - F.col("prev_hi")).alias("gap_s")))
 
 
+def observation_coverage(catalog: DataFrame) -> DataFrame:
+    """Seconds of each UTC day a station's observation files cover, overlaps counted once.
+
+    Files spanning midnight count towards each day they touch, clipped to
+    [midnight, next midnight].  ``files`` counts the files touching the day;
+    ``covered_s`` sums the merged pieces' lengths (end minus start).
+    """
+    rows = (catalog.where((F.col("type") == "obs") & F.col("time_start").isNotNull()
+                          & F.col("time_end").isNotNull()
+                          & (F.col("time_start") <= F.col("time_end")))
+            .select(station_of("name").alias("station"), "time_start", "time_end"))
+    first = F.floor(F.col("time_start") / 86400).cast("long")
+    last = F.floor(F.col("time_end") / 86400).cast("long")
+    per_day = (rows.withColumn("d", F.explode(F.sequence(first, last)))
+               .select("station", "d",
+                       F.greatest(F.col("time_start"), F.col("d") * 86400).alias("lo"),
+                       F.least(F.col("time_end"), (F.col("d") + 1) * 86400).alias("hi")))
+    files = per_day.groupBy("station", "d").agg(F.count(F.lit(1)).alias("files"))
+    covered = (_merge(per_day, ["station", "d"])
+               .groupBy("station", "d").agg(F.sum(F.col("hi") - F.col("lo")).alias("covered_s")))
+    return (files.join(covered, ["station", "d"])
+            .select("station", F.date_from_unix_date(F.col("d").cast("int")).alias("day"),
+                    "files", F.col("covered_s").cast("long").alias("covered_s")))
+
+
 def _merge(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Union of closed intervals ``[lo, hi]`` per key: one row per merged piece."""
     w = Window.partitionBy(*keys).orderBy("lo", "hi")

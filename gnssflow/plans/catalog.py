@@ -59,6 +59,11 @@ def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_checks.observation_gaps(_catalog(spark, tables_dir))
 
 
+def observation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds of each UTC day covered by a station's observation files."""
+    return catalog_checks.observation_coverage(_catalog(spark, tables_dir))
+
+
 def orphaned_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored archive files no catalog entry points to."""
     return catalog_checks.orphaned_archive_files(read_table(spark, tables_dir, "archive"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -80,6 +82,37 @@ def test_observation_gaps_equal_brute_force(spark, cat):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+@SETTINGS
+@given(cat=catalogs)
+def test_observation_coverage_equals_brute_force(spark, cat):
+    df = spark.createDataFrame(cat, CATALOG)
+    seconds, files = {}, {}
+    for name, typ, _, s, e in cat:
+        if typ != "obs" or s is None or e is None or s > e:
+            continue
+        for d in range(s // 86400, e // 86400 + 1):
+            key = (name[:4].lower(), d)
+            files[key] = files.get(key, 0) + 1
+            lo, hi = max(s, d * 86400), min(e, (d + 1) * 86400)
+            seconds.setdefault(key, []).append((lo, hi))
+    want = {}
+    for key, spans in seconds.items():
+        spans.sort()
+        total, cur = 0, None
+        for lo, hi in spans:
+            if cur is None or lo > cur[1]:
+                if cur:
+                    total += cur[1] - cur[0]
+                cur = [lo, hi]
+            else:
+                cur[1] = max(cur[1], hi)
+        total += cur[1] - cur[0]
+        want[key] = (files[key], total)
+    got = {(r.station, (r.day - dt.date(1970, 1, 1)).days): (r.files, r.covered_s)
+           for r in catalog_checks.observation_coverage(df).collect()}
+    assert got == want
+
+
 def test_results_independent_of_partition_count(spark):
     from gnssflow.plans import matching as jobs
     from gnssflow.plans import results
