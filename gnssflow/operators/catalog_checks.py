@@ -83,19 +83,15 @@ def observation_gaps(catalog: DataFrame, min_gap_s: int = 3600,
                      bucket_s: int = 86400) -> DataFrame:
     """Periods longer than ``min_gap_s`` no observation file of a station covers.
 
-    The union of a station's intervals is built in two levels so a station
-    with very many files never lands in one task: files are first merged
-    within (station, start bucket), then the far fewer merged pieces are merged
-    per station.
+    Gaps lie between consecutive pieces of the union of the station's
+    intervals (see ``union_of_intervals``).
     """
     rows = (catalog.where((F.col("type") == "obs") & F.col("time_start").isNotNull()
                           & F.col("time_end").isNotNull()
                           & (F.col("time_start") <= F.col("time_end")))
             .select(station_of("name").alias("station"), F.col("time_start").alias("lo"),
-                    F.col("time_end").alias("hi"))
-            .withColumn("bucket", F.floor(F.col("lo") / F.lit(bucket_s))))
-    pieces = _merge(rows, ["station", "bucket"])
-    merged = _merge(pieces.select("station", "lo", "hi"), ["station"])
+                    F.col("time_end").alias("hi")))
+    merged = union_of_intervals(rows, ["station"], bucket_s)
     w = Window.partitionBy("station").orderBy("lo")
     return (merged.withColumn("prev_hi", F.lag("hi").over(w))
             .where(F.col("prev_hi").isNotNull() & (F.col("lo") - F.col("prev_hi") > min_gap_s))
@@ -121,13 +117,25 @@ def observation_coverage(catalog: DataFrame) -> DataFrame:
                        F.greatest(F.col("time_start"), F.col("d") * 86400).alias("lo"),
                        F.least(F.col("time_end"), (F.col("d") + 1) * 86400).alias("hi")))
     files = per_day.groupBy("station", "d").agg(F.count(F.lit(1)).alias("files"))
-    covered = (_merge(per_day, ["station", "d"])
+    covered = (union_of_intervals(per_day, ["station", "d"], 3600)
                .groupBy("station", "d").agg(F.sum(F.col("hi") - F.col("lo")).alias("covered_s")))
     return (files.join(covered, ["station", "d"])
             .select("station", F.date_from_unix_date(F.col("d").cast("int")).alias("day"),
                     "files", F.col("covered_s").cast("long").alias("covered_s")))
 
 
+def union_of_intervals(rows: DataFrame, keys: list[str], bucket_s: int) -> DataFrame:
+    """Union of closed intervals ``[lo, hi]`` per key, as one row per merged piece.
+
+    Built in two levels so a key with very many intervals never sorts in one
+    task: intervals are merged within (key, start bucket of ``bucket_s``
+    seconds) first, then the far fewer pieces are merged per key.
+    """
+    bucketed = rows.withColumn("_bucket", F.floor(F.col("lo") / F.lit(bucket_s)))
+    pieces = _merge(bucketed, [*keys, "_bucket"])
+    return _merge(pieces.select(*keys, "lo", "hi"), keys)
+
+
 def _merge(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Union of closed intervals ``[lo, hi]`` per key: one row per merged piece."""
     w = Window.partitionBy(*keys).orderBy("lo", "hi")
