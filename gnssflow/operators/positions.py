@@ -87,7 +87,7 @@ def robust_daily_coordinates(results: DataFrame, sigmas: float = 3.0) -> DataFra
     ends.
 
     The rounds run as distributed aggregations and joins; only whether any
-    group is still active reaches the driver.  Each round's flagged rows are
+    group is still active reaches Spark's driver.  Each round's flagged rows are
     checkpointed, so lineage stays one round deep.
     """
     spark: SparkSession = results.sparkSession
