@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gnssflow.operators import solutions
 from gnssflow.operators.joins import broadcast_if_small
@@ -33,6 +34,22 @@ from gnssflow.sources.catalog import CatalogTable
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# The fixed columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+
+
+def landing_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Raw files landing in ``folder`` as a stream of ``path, modified, length, content``."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA) \
+        .option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.load(folder).select("path", F.col("modificationTime").alias("modified"),
+                                      "length", "content")
+
+
 def read_parquet_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """A file stream of Parquet files landing in ``folder``."""

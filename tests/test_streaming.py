@@ -77,3 +77,21 @@ def test_stream_load_equals_batch_load(spark, scratch_dir):
     assert got == want
     bad = spark.read.parquet(invalid)
     assert bad.count() == solutions.invalid_lines(lines, runs).count()
+
+
+def test_ingest_from_landing_folder(spark, scratch_dir):
+    """Files written into a landing folder are catalogued by the binary-file stream."""
+    raw = read_table(spark, tables("sf0.001"), "raw_files").collect()
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    for r in raw:
+        with open(os.path.join(landing, r.path.rsplit("/", 1)[-1]), "wb") as fh:
+            fh.write(bytes(r.content))
+    catalog = CatalogTable.create(spark, f"{scratch_dir}/catalog")
+    jobs.ingest_stream(jobs.landing_stream(spark, landing), catalog,
+                       ArchiveTable(spark, f"{scratch_dir}/archive"), f"{scratch_dir}/rejects",
+                       f"{scratch_dir}/staging", f"{scratch_dir}/ckpt")
+    names = sorted(r.name for r in catalog.read().collect())
+    batch = IngestRun(spark, tables("sf0.001"))
+    # The landing folder starts from an empty catalog, the batch run from the stored one.
+    assert set(names) >= {r.name for r in batch.entries.collect()}
