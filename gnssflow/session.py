@@ -25,7 +25,8 @@ def build_session(master: str | None = None, app_name: str = "gnssflow",
     """Return a SparkSession with the settings the jobs rely on.
 
     UTC is pinned as the session time zone, adaptive execution (with skew-join
-    splitting and partition coalescing) is on, and the web UI is off.
+    splitting and partition coalescing) is on, Arrow batches to Python are
+    capped at 64 MiB, and the web UI is off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +37,9 @@ def build_session(master: str | None = None, app_name: str = "gnssflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Raw files are megabytes each: bound Arrow batches sent to Python by
+        # bytes as well as by record count.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import gzip
 import subprocess
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from gnssflow.functions import basename
 from gnssflow.schemas import RAW_FILES
@@ -23,8 +23,6 @@ from gnssflow.session import ship_by_value
 
 ship_by_value(__name__)
 
-DECOMPRESSED_SCHEMA = "path string, name string, content binary, length bigint, ok boolean"
-
 
 def scan_landing(spark: SparkSession, landing_dir: str, glob: str | None = None,
                  recursive: bool = True) -> DataFrame:
@@ -58,34 +56,40 @@ def _expand(data: bytes) -> bytes:
     return gzip.decompress(data)
 
 
-def _decompress_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        contents, lengths, oks = [], [], []
-        for data in pdf["content"]:
-            try:
-                out = _expand(bytes(data))
-                contents.append(out)
-                lengths.append(len(out))
-                oks.append(True)
-            except Exception:
-                contents.append(None)
-                lengths.append(None)
-                oks.append(False)
-        yield pd.DataFrame({
-            "path": pdf["path"], "name": pdf["name"].str.slice(0, -2), "content": contents,
-            "length": pd.array(lengths, dtype="Int64"), "ok": oks})
+@F.pandas_udf(BinaryType())
+def _expand_column(data: pd.Series) -> pd.Series:
+    """Expanded bytes per row; null for a null input or one that fails to expand."""
+    out = []
+    for value in data:
+        if value is None:
+            out.append(None)
+            continue
+        try:
+            out.append(_expand(bytes(value)))
+        except Exception:
+            out.append(None)
+    return pd.Series(out, dtype=object)
 
 
 def decompress_files(raw: DataFrame) -> DataFrame:
     """Expand '.Z' files and drop that suffix from their names.
 
     Other files keep their name and bytes.  A file that fails to expand keeps a
-    row with ``ok`` false and null content, so the batch goes on.
+    row with ``ok`` false and null content, so the batch goes on.  The listing
+    is scanned once: only the bytes of compressed files are sent to Python (the
+    UDF sees null for every other row), plain bytes stay in the JVM.
     """
     named = raw.select("path", basename("path").alias("name"), "content")
     compressed = F.coalesce(F.col("name").endswith(".Z"), F.lit(False))
-    plain = named.where(~compressed).select(
-        "path", "name", "content", F.length("content").cast("long").alias("length"),
-        F.lit(True).alias("ok"))
-    expanded = named.where(compressed).mapInPandas(_decompress_batches, DECOMPRESSED_SCHEMA)
-    return plain.unionByName(expanded)
+    step = named.select(
+        "path", "name", "content", compressed.alias("compressed"),
+        _expand_column(F.when(compressed, F.col("content"))).alias("expanded"))
+    is_z = F.col("compressed")
+    content = F.when(is_z, F.col("expanded")).otherwise(F.col("content"))
+    return step.select(
+        "path",
+        F.when(is_z, F.expr("substring(name, 1, length(name) - 2)"))
+        .otherwise(F.col("name")).alias("name"),
+        content.alias("content"),
+        F.length(content).cast("long").alias("length"),
+        (~is_z | F.col("expanded").isNotNull()).alias("ok"))
