@@ -22,6 +22,40 @@ from gnssflow.sources.tables import read_table
 T = 1483228800  # 2017-01-01 00:00:00 UTC
 
 
+def _lzw_compress(data: bytes) -> bytes:
+    """Unix 'compress' (.Z, LZW) encoding of a short input.
+
+    Block mode, 9-bit codes only: the input must add fewer than 255 table
+    entries, so the code width never grows.
+    """
+    table = {bytes([i]): i for i in range(256)}
+    next_code = 257  # 256 is the block-mode clear code
+    codes, word = [], b""
+    for byte in data:
+        candidate = word + bytes([byte])
+        if candidate in table:
+            word = candidate
+        else:
+            codes.append(table[word])
+            table[candidate] = next_code
+            next_code += 1
+            word = bytes([byte])
+    if word:
+        codes.append(table[word])
+    assert next_code <= 511, "input too long for 9-bit codes"
+    out, acc, width = bytearray(b"\x1f\x9d\x90"), 0, 0
+    for code in codes:
+        acc |= code << width
+        width += 9
+        while width >= 8:
+            out.append(acc & 0xFF)
+            acc >>= 8
+            width -= 8
+    if width:
+        out.append(acc & 0xFF)
+    return bytes(out)
+
+
 def _expected(raw_rows):
     out = {}
     for r in raw_rows:
@@ -198,3 +232,34 @@ def test_made_up_files(spark):
     nav = formats.nav_epochs(formats.as_text(decompress_files(raw))).collect()
     assert sorted((r.record_class, r.epoch) for r in nav) == [
         ("glonass", T + 900), ("glonass", T + 2700), ("other", T + 3600)]
+
+
+def test_decompress_gzip_lzw_and_plain_bytes(spark):
+    mod = dt.datetime(2017, 1, 5, tzinfo=dt.timezone.utc)
+    text = (b"     2.11           OBSERVATION DATA    G (GPS)             RINEX VERSION / TYPE\n"
+            b"                                                            END OF HEADER\n")
+    files = {
+        "/in/lzw.17o.Z": _lzw_compress(text),
+        "/in/lzw_empty.17o.Z": _lzw_compress(b""),
+        "/in/gz.17o.Z": gzip.compress(text),
+        "/in/plain.17o": text,
+        "/in/plain.Z.txt": b".Z only in the middle",
+        "/in/broken.17o.Z": b"\x1f\x9dnot lzw",
+        "/in/null.17o.Z": None,
+    }
+    raw = spark.createDataFrame(
+        [(p, mod, len(c) if c is not None else None, c) for p, c in files.items()], RAW_FILES)
+    got = {r.path: r for r in decompress_files(raw).collect()}
+    assert len(got) == len(files)
+
+    def row(path):
+        r = got[path]
+        return r.name, (bytes(r.content) if r.content is not None else None), r.length, r.ok
+
+    assert row("/in/lzw.17o.Z") == ("lzw.17o", text, len(text), True)
+    assert row("/in/lzw_empty.17o.Z") == ("lzw_empty.17o", b"", 0, True)
+    assert row("/in/gz.17o.Z") == ("gz.17o", text, len(text), True)
+    assert row("/in/plain.17o") == ("plain.17o", text, len(text), True)
+    assert row("/in/plain.Z.txt") == ("plain.Z.txt", b".Z only in the middle", 21, True)
+    assert row("/in/broken.17o.Z") == ("broken.17o", None, None, False)
+    assert row("/in/null.17o.Z") == ("null.17o", None, None, False)
