@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType
 
 from gnssflow.llm.common import read_table, stored
 
@@ -174,7 +175,7 @@ def choose_entries(stems: dict[str, tuple[int, int, bool]]) -> dict[str, bool]:
     return entries
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _likeness(texts: pd.Series) -> pd.Series:
     """The smallest checksum of a text's words, which copies with few changes usually share."""
     return texts.map(lambda text: min((zlib.crc32(w.encode()) for w in set(words_of(text or ""))),
