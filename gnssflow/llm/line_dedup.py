@@ -154,11 +154,14 @@ def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
         same = [F.col(f"{name}.{c}") == F.col(f"{name}_{c}") for c in LINE]
         return rows.join(odd[name], same)
 
+    # Pairs are few bytes but much work, so they are spread over as many tasks as any shuffle.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def confirm(pairs: DataFrame) -> DataFrame:
         sides = [texts.select(*(F.col(c).alias(f"{x}_{c}") for c in LINE), F.col("line").alias(x))
                  for x in ("one", "other")]
         same = [[F.col(f"{name}.{c}") == F.col(f"{x}_{c}") for c in LINE] for name, x in (("a", "one"), ("b", "other"))]
-        return stored(stored(pairs, "line-pairs").join(sides[0], same[0]).join(sides[1], same[1])
+        return stored(stored(pairs.repartition(tasks, "a"), "line-pairs").join(sides[0], same[0]).join(sides[1], same[1])
                       .where(edit_distance_within(F.col("one"), F.col("other")))
                       .select("a.line_a", "a.line_b").distinct(), "near-lines")
 
