@@ -28,7 +28,10 @@ SKETCH_BITS = 1024
 #: How far an estimate may fall below the threshold before a pair is given up: about four
 #: standard deviations at this number of samples and bits.
 MARGIN = 0.15
+MOST_DIFFERING = int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - PERCENT / 100 + MARGIN) / SKETCH_BITS)))
 CHUNK_BYTES = 1 << 21
+#: Documents of one bucket group that are compared in one task, on either side.
+BLOCK = 2048
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTES = _rng.integers(1, 1 << 64, 256, dtype=np.uint64) | np.uint64(1)
@@ -141,39 +144,92 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 
 def likely_similar(one: Column, other: Column) -> Column:
     """Whether two odd sketches may belong to documents of the required similarity."""
-    most = SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - PERCENT / 100 + MARGIN) / SKETCH_BITS))
     differing = sum((F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return differing <= int(most)
+    return differing <= MOST_DIFFERING
 
 
-def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose full shingle sets reach the similarity."""
-    pairs = stored(pairs, "pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-
+def stored_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """Shingle sets (doc_id, shingles as bytes) of the documents in ``ids``."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in chunks(batch["text"]):
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "shingles": [
                     s.tobytes() for s in shingle_sets(batch["text"].iloc[part].tolist())]})
 
+    ids = broadcast_up_to(stored(ids, "paired"))
+    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id")
+                  .mapInPandas(build, "doc_id long, shingles binary"), "shingles")
+
+
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two shingle sets reach the similarity."""
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= PERCENT * (len(one) + len(other) - common)
+
+
+def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose full shingle sets reach the similarity."""
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            similar = []
-            for one, other in zip(batch["one"], batch["other"]):
-                one, other = (np.frombuffer(x, np.uint64) for x in (one, other))
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                similar.append(100 * common >= PERCENT * (len(one) + len(other) - common))
-            yield batch.loc[similar, ["a", "b"]]
-
-    sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                  .join(broadcast_up_to(ids), "doc_id").mapInPandas(build, "doc_id long, shingles binary"),
-                  "shingles")
+            linked = [similar(np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64))
+                      for one, other in zip(batch["one"], batch["other"])]
+            yield batch.loc[linked, ["a", "b"]]
+
+    sets = stored_sets(ids, docs)
     return pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b") \
         .mapInPandas(compare, "a long, b long")
 
 
+def link_parts(split: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between components whose documents share buckets.
+
+    ``split`` has main, node, part and sketch: documents that share buckets with component ``main``,
+    and their own component.  Those outside it are compared with all others of the same main
+    component, in blocks.  Pairs stay inside a block; only links that join components leave it.
+    """
+    counts = stored(split.groupBy("main").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("part") != F.col("main"), 1).otherwise(0)) / BLOCK).cast("int").alias("minor_blocks")),
+        "bucket-groups")
+    rows = split.join(stored_sets(split.select(F.col("node").alias("doc_id")).distinct(), docs)
+                      .withColumnRenamed("doc_id", "node"), "node").join(counts, "main")
+    place = F.xxhash64("node")
+    every = rows.withColumn("i", F.pmod(place, F.col("blocks")).cast("int")) \
+        .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("minor_blocks") - 1)))
+    minor = rows.where("part <> main").withColumn("j", F.pmod(place, F.col("minor_blocks")).cast("int")) \
+        .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        links, root = [], {}
+
+        def find(part: int) -> int:
+            while part in root:
+                part = root[part]
+            return part
+
+        if len(some) and len(others):
+            sketches = np.stack(others["sketch"]).view(np.uint64)
+            parts, sets = others["part"].tolist(), [np.frombuffer(x, np.uint64) for x in others["shingles"]]
+            for part, sketch, shingles in zip(some["part"].tolist(), some["sketch"], some["shingles"]):
+                own = np.frombuffer(shingles, np.uint64)
+                differing = np.bitwise_count(sketches ^ np.asarray(sketch).view(np.uint64)).sum(axis=1, dtype=int)
+                near = np.flatnonzero(differing <= MOST_DIFFERING)
+                for k in near[np.argsort(differing[near], kind="stable")]:
+                    a, b = find(part), find(parts[k])
+                    if a != b and similar(own, sets[k]):
+                        root[max(a, b)] = min(a, b)
+                        links.append((part, parts[k]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    columns = ["main", "i", "j", "part", "sketch", "shingles"]
+    return minor.select(columns).toDF(*columns).groupBy("main", "i", "j").cogroup(
+        every.select(columns).groupBy("main", "i", "j")).applyInPandas(compare, "a long, b long")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Component of every document of ``docs`` (doc_id, text) under links of similar texts.
 
@@ -208,17 +264,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     main = parts.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket") \
         .agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts")) \
         .where("parts > 1")
-    split = stored(parts.join(main, "bucket").join(sketches, "node"), "split-buckets")
-    minor = split.where("part <> main").select("bucket", F.col("node").alias("a"), F.col("part").alias("part_a"),
-                                               F.col("sketch").alias("x"))
-    rest = minor.join(split.select("bucket", F.col("node").alias("b"), F.col("part").alias("part_b"),
-                                   F.col("sketch").alias("y"), (F.col("part") == F.col("main")).alias("in_main")),
-                      "bucket") \
-        .where((F.col("part_a") != F.col("part_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
-               & likely_similar(F.col("x"), F.col("y"))).select("a", "b", "part_a", "part_b").distinct()
-    rest = stored(rest, "remaining-pairs")
-    joined = confirm(rest.select("a", "b"), docs).join(rest, ["a", "b"]) \
-        .select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    split = parts.join(main, "bucket").groupBy("main", "node", "part").agg(F.count(F.lit(1)).alias("buckets"))
+    joined = link_parts(stored(split.join(sketches, "node"), "split-buckets"), docs)
     second = connected_components(joined).select(F.col("node").alias("component"),
                                                  F.col("component").alias("final"))
     merged = nodes.select("set_a", "set_b", "node").join(first, "node", "left") \
