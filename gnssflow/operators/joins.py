@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Row count up to which the smaller join side is broadcast after a count check.
 BROADCAST_ROWS = 2_000_000
 
+# Bins an interval may touch to be repeated over them; wider ones are joined by condition alone.
+MOST_BINS = 400
+
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
@@ -63,20 +66,31 @@ def overlap_bin_join(left: DataFrame, right: DataFrame, left_lo: Column, left_hi
     """Join rows whose closed intervals overlap, plus ``condition``.
 
     Each side is repeated over the ``width``-second bins its interval touches;
-    a pair is kept only in the first bin both touch, so it appears once.
+    a pair is kept only in the first bin both touch, so it appears once.  The few
+    intervals that touch very many bins, such as those with a mistyped time, are
+    compared with the other side directly instead.
     ``condition`` must imply the overlap.  ``broadcast_right`` broadcasts the
     binned right side (for a side whose size was checked).
     """
     def binned(df: DataFrame, lo: Column, hi: Column, tag: str) -> DataFrame:
         first = F.floor(lo / F.lit(width)).cast("long")
         last = F.floor(hi / F.lit(width)).cast("long")
-        return (df.where(lo.isNotNull() & hi.isNotNull())
+        return (df.where(last - first < MOST_BINS)
                 .withColumn(f"_first_{tag}", first)
                 .withColumn("_bin", F.explode(F.sequence(first, last))))
 
-    l = binned(left, F.least(left_lo, left_hi), F.greatest(left_lo, left_hi), "l")
-    r = binned(right, F.least(right_lo, right_hi), F.greatest(right_lo, right_hi), "r")
+    def is_wide(lo: Column, hi: Column) -> Column:
+        return F.floor(F.greatest(lo, hi) / F.lit(width)) - F.floor(F.least(lo, hi) / F.lit(width)) \
+            >= MOST_BINS
+
+    known_l = left.where(left_lo.isNotNull() & left_hi.isNotNull())
+    known_r = right.where(right_lo.isNotNull() & right_hi.isNotNull())
+    wide_l, wide_r = is_wide(left_lo, left_hi), is_wide(right_lo, right_hi)
+    wide = known_l.where(wide_l).join(known_r, condition).unionByName(
+        known_l.where(~wide_l).join(known_r.where(wide_r), condition))
+    l = binned(known_l, F.least(left_lo, left_hi), F.greatest(left_lo, left_hi), "l")
+    r = binned(known_r, F.least(right_lo, right_hi), F.greatest(right_lo, right_hi), "r")
     joined = l.join(F.broadcast(r) if broadcast_right else r, "_bin")
     home = F.greatest(F.col("_first_l"), F.col("_first_r"))
     return (joined.where((F.col("_bin") == home) & condition)
-            .drop("_bin", "_first_l", "_first_r"))
+            .drop("_bin", "_first_l", "_first_r").unionByName(wide))

@@ -104,7 +104,7 @@ def robust_daily_coordinates(results: DataFrame, sigmas: float = 3.0) -> DataFra
         stats = (rows.where("kept").groupBy(*key)
                  .agg(F.avg("height").alias("_mean"), F.stddev_pop("height").alias("_sd")))
         flagged = rows.join(stats, key, "left").withColumn(
-            "_drop", F.col("kept") & (F.abs(F.col("height") - F.col("_mean"))
+            "_drop", F.col("kept") & (F.col("_sd") > 0) & (F.abs(F.col("height") - F.col("_mean"))
                                       > F.lit(sigmas) * F.col("_sd")))
         flagged = flagged.withColumn("_drop", F.coalesce("_drop", F.lit(False)))
         per_group = flagged.groupBy(*key).agg(F.max("_drop").alias("_any"))

@@ -25,9 +25,6 @@ IONO_KEY = "file-ionofile"
 # The five input files of a job, in solver argument order.
 INPUT_COLUMNS = ("obs_path", "nav_path", "clk_path", "sp3_path", "ionex_path")
 
-# Most profiles one run may carry; a run lists its profiles by hand.
-MAX_PROFILES = 1000
-
 
 def scan_profiles(profiles: DataFrame) -> DataFrame:
     """Profiles whose name ends in '.conf' (case-sensitive), one per name."""
@@ -64,18 +61,15 @@ def distinct_resources(localized: DataFrame) -> DataFrame:
     return localized.select(F.explode("resources").alias("path")).distinct()
 
 
-def profile_names(profiles: DataFrame, limit: int = MAX_PROFILES) -> list[str]:
-    """Names of a run's profiles, after checking there are at most ``limit``."""
-    names = [r["profile"] for r in profiles.select("profile").distinct().limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"a run may use at most {limit} profiles")
-    return sorted(names)
+def profile_names(profiles: DataFrame) -> list[str]:
+    """Names of a run's profiles, which are files written by hand."""
+    return sorted(r["profile"] for r in profiles.select("profile").distinct().collect())
 
 
 def expand_profiles(work: DataFrame, names: list[str]) -> DataFrame:
     """One job per work item and profile name; no names gives no jobs.
 
-    The names are a short, checked list, so each work item row is expanded in
+    The names are a short list, so each work item row is expanded in
     place with no join and no shuffle.
     """
     if not names:
@@ -86,9 +80,13 @@ def expand_profiles(work: DataFrame, names: list[str]) -> DataFrame:
 
 
 def bind_profiles(jobs: DataFrame, localized: DataFrame) -> DataFrame:
-    """Each job's own profile text with the ionosphere file set to the job's map file."""
+    """Each job's own profile text with the ionosphere file set to the job's map file.
+
+    A job without a map file keeps the text as it is.
+    """
     texts = localized.select("profile", F.col("config").alias("_config"))
-    bound = replace_option("_config", IONO_KEY, basename("ionex_path"))
+    bound = F.when(F.col("ionex_path").isNull(), F.col("_config")) \
+        .otherwise(replace_option("_config", IONO_KEY, basename("ionex_path")))
     return (jobs.join(broadcast_if_small(texts), "profile", "left")
             .select(*JOB_COLUMNS, bound.alias("config")))
 

@@ -252,8 +252,9 @@ SELECT DISTINCT unnest(resources) AS path FROM ({LOCALIZE_PROFILES_SQL}) l
 """
 
 BIND_PROFILES_SQL = f"""
-SELECT j.*, regexp_replace(l.config, 'file-ionofile[^\\n]*',
-                           'file-ionofile=' || regexp_extract(j.ionex_path, '[^/]*$'), 'g')
-         AS config
+SELECT j.*, CASE WHEN j.ionex_path IS NULL THEN l.config
+         ELSE regexp_replace(l.config, 'file-ionofile[^\\n]*',
+                             'file-ionofile=' || regexp_extract(j.ionex_path, '[^/]*$'), 'g')
+         END AS config
 FROM ({PLAN_JOBS_SQL}) j LEFT JOIN ({LOCALIZE_PROFILES_SQL}) l ON j.profile = l.profile
 """

@@ -42,8 +42,7 @@ def load_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "load_results")
     lines, runs = _lines(spark, tables_dir), _runs(spark, tables_dir)
     solutions.invalid_lines(lines, runs).write.parquet(f"{run}/invalid_lines")
-    table = f"results_{run.rsplit('-', 1)[-1]}"
-    return replace_results(spark, solutions.positions(lines, runs), f"{run}/results", table)
+    return replace_results(spark, solutions.positions(lines, runs), f"{run}/results")
 
 
 def invalid_solution_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from gnssflow.streaming import jobs
 def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files and bytes per hour of arrival, counted as a stream."""
     run = new_run_dir(spark, "stream_arrival_counts")
-    stream = jobs.read_parquet_stream(spark, tables_dir, RAW_FILES, glob="raw_files.parquet")
+    stream = jobs.table_stream(spark, tables_dir, "raw_files", RAW_FILES)
     return jobs.arrival_counts(stream, f"{run}/counts", f"{run}/checkpoint")
 
 
@@ -24,7 +24,7 @@ def stream_ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ingest_catalog")
     original = read_table(spark, tables_dir, "gnss_files")
     catalog = CatalogTable.create_from(spark, original, f"{run}/catalog")
-    stream = jobs.read_parquet_stream(spark, tables_dir, RAW_FILES, glob="raw_files.parquet")
+    stream = jobs.table_stream(spark, tables_dir, "raw_files", RAW_FILES)
     jobs.ingest_stream(stream, catalog, ArchiveTable(spark, f"{run}/archive"), f"{run}/rejects",
                        f"{run}/staging", f"{run}/checkpoint")
     return catalog.read().exceptAll(original)
@@ -33,8 +33,7 @@ def stream_ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_load_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The results table after loading solver output lines as a stream."""
     run = new_run_dir(spark, "stream_load_results")
-    stream = jobs.read_parquet_stream(spark, tables_dir, SOLUTION_LINES,
-                                      glob="solution_lines.parquet")
+    stream = jobs.table_stream(spark, tables_dir, "solution_lines", SOLUTION_LINES)
     jobs.load_results_stream(stream, read_table(spark, tables_dir, "solver_runs"),
                              f"{run}/results", f"{run}/invalid", f"{run}/checkpoint")
     return spark.read.schema(RESULTS).orc(f"{run}/results")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import subprocess
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def list_raw_files(raw: DataFrame) -> DataFrame:
 def _expand(data: bytes) -> bytes:
     """Expand gzip data; LZW ('compress') data goes to the system gzip tool."""
     if data[:2] == b"\x1f\x9d":
-        done = subprocess.run(["gzip", "-dc"], input=data, capture_output=True, timeout=600)
+        done = subprocess.run(["gzip", "-dc"], input=data, capture_output=True)
         if done.returncode != 0:
             raise ValueError("not a compressed file")
         return done.stdout
@@ -66,7 +67,7 @@ def _expand_column(data: pd.Series) -> pd.Series:
             continue
         try:
             out.append(_expand(bytes(value)))
-        except Exception:
+        except (gzip.BadGzipFile, EOFError, zlib.error, ValueError):
             out.append(None)
     return pd.Series(out, dtype=object)
 

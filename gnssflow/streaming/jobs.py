@@ -61,6 +61,12 @@ def read_parquet_stream(spark: SparkSession, folder: str, schema, glob: str | No
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A stored table as a stream, whether it is one Parquet file or a folder of part files."""
+    # Only a path with a wildcard may match either.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir}/[{name[0]}]{name[1:]}.parquet")
+
+
 def arrival_counts(raw_stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Files and bytes per UTC hour of arrival; returns the final table after the stream.
 
