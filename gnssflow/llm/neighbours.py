@@ -77,8 +77,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, block_rows: int =
         .orderBy(F.desc("n"), "size").limit(1).collect()
     size, n = (sizes[0]["size"], sizes[0]["n"]) if sizes else (0, 0)
     found = stored(found.where(F.size("vector") == size), "vectors")
-    pivots = np.array([r.vector for r in found.select("vector").distinct()
-                       .orderBy(F.xxhash64("vector")).limit(PIVOTS).collect()]).reshape(-1, size)
+    chosen = found.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(PIVOTS).collect()
+    pivots = np.array([r.vector for r in chosen]).reshape(len(chosen), size)
     same = Window.partitionBy("vector").orderBy("vec_id")
     blocks, query_blocks = (max(1, math.ceil(x / block_rows)) for x in (n, n / 100))
     index = found.select("vec_id", "vector").withColumn("copy", F.row_number().over(same)) \
