@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gnssflow.functions import basename
+from gnssflow.functions import basename, drop_suffix
 
 
 def read_profile_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -23,9 +23,17 @@ def read_profile_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def read_solution_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``path, line_no, line`` of solver output files, lines numbered from 1."""
+    """Lines of solver output files, numbered from 1, ready for ``solutions.parse_positions``.
+
+    Files are named '<stem>_<profile>.pos', as the runner names them.  Returns ``path``, ``run_id`` (a hash
+    of the path), ``name`` and ``profile``, which give the solution its label, ``line_no`` and ``line``.
+    """
     texts = (spark.read.format("binaryFile").load(paths)
              .select("path", F.decode("content", "UTF-8").alias("text")))
+    label = drop_suffix(basename("path"), 4)
     return (texts.select("path", F.split(F.regexp_replace("text", "\n$", ""), "\n").alias("lines"))
             .select("path", F.posexplode("lines").alias("pos", "line"))
-            .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+            .select("path", F.xxhash64("path").alias("run_id"),
+                    F.concat(F.regexp_replace(label, "_[^_]*$", ""), F.lit(".pos")).alias("name"),
+                    F.concat(F.regexp_extract(label, "_([^_]*)$", 1), F.lit(".conf")).alias("profile"),
+                    (F.col("pos") + 1).cast("int").alias("line_no"), "line"))

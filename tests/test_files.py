@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from gnssflow.operators.solutions import parse_positions
+from gnssflow.sources.catalog import read_delimited_catalog
 from gnssflow.sources.files import read_profile_files, read_solution_files
 
 
@@ -21,3 +23,20 @@ def test_read_profile_and_solution_files(spark, scratch_dir):
         fh.write("% header\nline two\n\nline four\n")
     lines = sorted((r.line_no, r.line) for r in read_solution_files(spark, [out]).collect())
     assert lines == [(1, "% header"), (2, "line two"), (3, ""), (4, "line four")]
+
+
+def test_solution_files_become_positions(spark, scratch_dir):
+    # A made-up solution of one epoch.
+    with open(os.path.join(scratch_dir, "aaaa0010_PPP.pos"), "w") as fh:
+        fh.write("% header\n2026/03/02 00:00:01.500 1 2 3.25 1 5 0 0 0 0 0 0 0 9\n")
+    got = parse_positions(read_solution_files(spark, [scratch_dir])).collect()
+    assert [(r.name, r.Timestamp, r.height, r.ratio) for r in got] == \
+        [("aaaa0010_PPP.conf", 1772409601, 3.25, 9.0)]
+
+
+def test_delimited_catalog(spark, scratch_dir):
+    # Made-up catalog rows.
+    with open(os.path.join(scratch_dir, "000000_0"), "w") as fh:
+        fh.write('aaaa0010.26o,obs,/tmp/gnss/a "b".26o,10,20\nx.clk,clk,\\N,\\N,30\n')
+    got = sorted(tuple(r) for r in read_delimited_catalog(spark, scratch_dir).collect())
+    assert got == [("aaaa0010.26o", "obs", '/tmp/gnss/a "b".26o', 10, 20), ("x.clk", "clk", None, None, 30)]
