@@ -20,7 +20,10 @@ TOKENS_PER_LINE = 15
 _DATE_TIME = (r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.[0-9]{1,6}$")
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (run_id, line_no): exact repeats of a line count once."""
+    """One row per (run_id, line_no): exact repeats of a line count once.
+
+    Applied to what was read from the lines, so that the shuffle carries no text that is dropped anyway.
+    """
     return lines.dropDuplicates(["run_id", "line_no"])
 
 
@@ -38,8 +41,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def split_solution_lines(lines: DataFrame) -> DataFrame:
     """Token count and status of every distinct output line."""
-    return (classify_lines(distinct_lines(lines))
-            .select("run_id", "line_no", F.col("token_count").alias("tokens"), "status"))
+    return distinct_lines(classify_lines(lines)
+                          .select("run_id", "line_no", F.col("token_count").alias("tokens"), "status"))
 
 
 # One decimal number: sign, digits, point and exponent allowed; no words.
@@ -90,7 +93,7 @@ def parsed_positions(classified: DataFrame) -> DataFrame:
 
 def parse_positions(lines: DataFrame) -> DataFrame:
     """Typed positions of all valid, parseable lines, keyed by (run_id, line_no)."""
-    return parsed_positions(classify_lines(distinct_lines(lines)))
+    return distinct_lines(parsed_positions(classify_lines(lines)))
 
 
 def successful_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def positions(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def invalid_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Lines of successful attempts that are neither ignored nor positions, with a reason."""
-    return invalid_of_classified(classify_lines(distinct_lines(successful_lines(lines, runs))))
+    return distinct_lines(invalid_of_classified(classify_lines(successful_lines(lines, runs))))
 
 
 def invalid_of_classified(classified: DataFrame) -> DataFrame:

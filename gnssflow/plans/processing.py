@@ -7,6 +7,9 @@ runs, failures, output lines, positions and run statistics.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +21,44 @@ from gnssflow.sources.results import replace_results
 from gnssflow.sources.tables import read_table
 
 
+@dataclass(frozen=True)
+class RunInputs:
+    """What a processing run reads: the file catalog, the profiles, the auxiliary files at hand and the
+    archived bytes.  ``CatalogTable.read()`` and ``ArchiveTable.read()`` give those of an ingest."""
+
+    catalog: DataFrame
+    profiles: DataFrame
+    aux_files: DataFrame
+    archive: DataFrame
+
+    def localized(self) -> DataFrame:
+        return prof.localize_profiles(prof.scan_profiles(self.profiles), self.aux_files)
+
+    def work(self) -> DataFrame:
+        return matching.work_items(matching.rover_pairs(self.catalog),
+                                   matching.product_bundles(self.catalog))
+
+    def jobs(self) -> DataFrame:
+        """Work items crossed with every '.conf' profile name, repeats kept."""
+        return prof.expand_profiles(self.work(), prof.profile_names(prof.scan_profiles(self.profiles)))
+
+
+def stored_inputs(spark: SparkSession, tables_dir: str) -> RunInputs:
+    return RunInputs(*(read_table(spark, tables_dir, name)
+                       for name in ("gnss_files", "profiles", "aux_files", "archive")))
+
+
 def _localized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.localize_profiles(prof.scan_profiles(read_table(spark, tables_dir, "profiles")),
-                                  read_table(spark, tables_dir, "aux_files"))
+    return stored_inputs(spark, tables_dir).localized()
 
 
 def _work(spark: SparkSession, tables_dir: str) -> DataFrame:
-    catalog = read_table(spark, tables_dir, "gnss_files")
-    return matching.work_items(matching.rover_pairs(catalog), matching.product_bundles(catalog))
+    return stored_inputs(spark, tables_dir).work()
 
 
 def plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs: work items crossed with every '.conf' profile name, repeats kept."""
-    names = prof.profile_names(prof.scan_profiles(read_table(spark, tables_dir, "profiles")))
-    return prof.expand_profiles(_work(spark, tables_dir), names)
+    return stored_inputs(spark, tables_dir).jobs()
 
 
 def scan_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,48 +125,63 @@ def resume_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     read_table(spark, tables_dir, "solver_runs"))
 
 
-def run_plan(spark: SparkSession, tables_dir: str, solver: runner.Solver,
-             executors: int | None = None) -> DataFrame:
+def run_plan(inputs: RunInputs, solver: runner.Solver, executors: int | None = None,
+             earlier_runs: DataFrame | None = None) -> DataFrame:
     """Run ``solver`` for every planned job (not stored; see ``ProcessRun``).
 
+    Jobs that succeeded in ``earlier_runs`` are left out.
     File bytes are attached once per work item, not once per job; the solver
     task then runs the item's jobs one after another on the staged files.
     """
-    localized = _localized(spark, tables_dir)
-    items = runner.jobs_by_work_item(prof.bind_profiles(plan(spark, tables_dir), localized))
-    with_inputs = prof.attach_inputs(items, read_table(spark, tables_dir, "archive"))
+    jobs, localized = inputs.jobs(), inputs.localized()
+    if earlier_runs is not None:
+        jobs = run_reports.pending_jobs(jobs, earlier_runs)
+    items = runner.jobs_by_work_item(prof.bind_profiles(jobs, localized))
+    with_inputs = prof.attach_inputs(items, inputs.archive)
     resources = runner.ship_resources(
-        spark, [r["path"] for r in prof.distinct_resources(localized).collect()])
+        jobs.sparkSession, [r["path"] for r in prof.distinct_resources(localized).collect()])
     return runner.run_jobs(with_inputs, solver, resources, executors)
 
 
+def output_lines(runs: DataFrame) -> DataFrame:
+    """Numbered lines of the solver output that ``runs`` hold."""
+    lines = F.split(F.regexp_replace("output", "\n$", ""), "\n")
+    return (runs.where(F.col("output").isNotNull())
+            .select("run_id", "name", "profile", F.posexplode(lines).alias("pos", "line"))
+            .select("run_id", "name", "profile", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+
+
 class ProcessRun:
     """One processing run: solver attempts, output lines, positions, failures and statistics.
 
     The attempts are written once to the run folder and every later table is
     derived from that stored copy, so the solver runs once per job however
     many tables are read afterwards.
+
+    ``resume`` takes the ``run_dir`` of an earlier run and continues it: jobs that
+    succeeded there aren't run again, new attempts are stored beside the earlier ones,
+    and all tables cover both.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, solver: runner.Solver,
-                 executors: int | None = None, results_table: str | None = None):
-        self.run_dir = new_run_dir(spark, "process")
-        attempts = run_plan(spark, tables_dir, solver, executors) \
-            .withColumn("run_id", F.monotonically_increasing_id())
-        attempts.write.parquet(f"{self.run_dir}/runs")
-        self.runs = spark.read.parquet(f"{self.run_dir}/runs")
-        lines = (self.runs.where(F.col("output").isNotNull())
-                 .select("run_id", "name", "profile",
-                         F.posexplode(F.split(F.regexp_replace("output", "\n$", ""), "\n"))
-                         .alias("pos", "line"))
-                 .select("run_id", "name", "profile",
-                         (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
-        lines.write.parquet(f"{self.run_dir}/solution_lines")
-        self.lines = spark.read.parquet(f"{self.run_dir}/solution_lines")
+    def __init__(self, inputs: RunInputs, solver: runner.Solver, executors: int | None = None,
+                 results_table: str | None = None, resume: str | None = None):
+        spark = inputs.catalog.sparkSession
+        self.run_dir = resume or new_run_dir(spark, "process")
+        stored = spark.read.schema(f"{runner.RUN_SCHEMA}, run_id bigint, session string")
+        earlier, next_id = None, 0
+        if resume:
+            earlier = stored.parquet(f"{resume}/runs")
+            last_id = earlier.agg(F.max("run_id")).first()[0]
+            next_id = 0 if last_id is None else last_id + 1
+        run_plan(inputs, solver, executors, earlier) \
+            .withColumn("run_id", F.monotonically_increasing_id() + F.lit(next_id)) \
+            .write.parquet(f"{self.run_dir}/runs/session={uuid.uuid4().hex}")
+        self.runs = stored.parquet(f"{self.run_dir}/runs").drop("session")
+        self.lines = output_lines(self.runs)
         table = results_table or f"results_{self.run_dir.rsplit('-', 1)[-1]}"
         self.results = replace_results(spark, solutions.positions(self.lines, self.runs),
                                        f"{self.run_dir}/results", table)
-        solutions.invalid_lines(self.lines, self.runs).write.parquet(f"{self.run_dir}/invalid")
+        self.invalid_lines = solutions.invalid_lines(self.lines, self.runs)
         # Every attempt that did not succeed, with the runner's own status
         # ('failed', 'stopped' or 'missing_input').
         self.failures = self.runs.where(F.col("status") != "ok").select(

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import os
 import stat
+from dataclasses import replace
 
 from conftest import tables
 
 from gnssflow.operators import profiles as prof
 from gnssflow.operators.runner import CommandSolver
 from gnssflow.plans import processing
+from gnssflow.plans.ingest import IngestRun
 
 
-def _script(folder: str) -> str:
+def _script(folder: str, refused: str = "SPP.conf") -> str:
     # A made-up solver: checks its inputs are staged, fails for one profile, else writes output.
-    path = os.path.join(folder, "fake_solver.sh")
+    path = os.path.join(folder, f"fake_solver_{refused}.sh")
     with open(path, "w") as fh:
         fh.write("""#!/bin/sh
 profile="$2"; out="$8"
 for f in "$9" "${10}" "${11}" "${12}" "${13}" "$profile"; do
   [ -f "$f" ] || { echo "missing $f"; exit 7; }
 done
-case "$profile" in SPP.conf) echo "refusing $profile" >&2; exit 5;; esac
+case "$profile" in REFUSED) echo "refusing $profile" >&2; exit 5;; esac
 printf '%% made up\\n2026/03/02 00:00:00.500 1 2 3 1 5 0 0 0 0 0 0 0 0\\n' > "$out"
-""")
+""".replace("REFUSED", refused))
     os.chmod(path, os.stat(path).st_mode | stat.S_IEXEC)
     return path
 
@@ -31,7 +33,7 @@ printf '%% made up\\n2026/03/02 00:00:00.500 1 2 3 1 5 0 0 0 0 0 0 0 0\\n' > "$o
 def test_command_solver_runs_every_job(spark, scratch_dir):
     folder = tables("sf0.01")
     solver = CommandSolver(_script(scratch_dir), timeout_s=60)
-    runs = processing.run_plan(spark, folder, solver, executors=4)
+    runs = processing.run_plan(processing.stored_inputs(spark, folder), solver, executors=4)
     runs.write.parquet(f"{scratch_dir}/runs")
     runs = spark.read.parquet(f"{scratch_dir}/runs")
     jobs = processing.plan(spark, folder)
@@ -51,6 +53,25 @@ def test_command_solver_runs_every_job(spark, scratch_dir):
     assert ok.output.startswith("% made up\n")
 
 
+def test_ingested_files_are_processed_and_only_open_jobs_resumed(spark, scratch_dir):
+    stored = processing.stored_inputs(spark, tables("sf0.001"))
+    ingested = IngestRun(spark, tables("sf0.001"))
+    ingested.archive.store(stored.archive)
+    inputs = replace(stored, catalog=ingested.catalog.read(), archive=ingested.archive.read())
+    first = processing.ProcessRun(inputs, CommandSolver(_script(scratch_dir)))
+    done = first.runs.where("status = 'ok'").count()
+    open_jobs = first.runs.where("status <> 'ok'").count()
+    assert done and first.runs.where("status = 'failed'").count()
+    assert first.results.count() == done
+
+    patient = CommandSolver(_script(scratch_dir, refused="none"))
+    resumed = processing.ProcessRun(inputs, patient, resume=first.run_dir)
+    assert resumed.runs.count() == done + 2 * open_jobs
+    assert resumed.runs.select("run_id").distinct().count() == resumed.runs.count()
+    ready = prof.attach_inputs(inputs.jobs(), inputs.archive).where("missing = 0").count()
+    assert resumed.runs.where("status = 'ok'").count() == resumed.results.count() == ready
+
+
 def test_balance_jobs_partition_count(spark):
     from gnssflow.operators.runner import balance_jobs
 
