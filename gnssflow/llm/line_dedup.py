@@ -22,6 +22,8 @@ LEAST_SHARED_CHARS, LEAST_NEAR_CHARS = 20, 72
 CLASS_CHARS = 24
 #: One edit changes the counts of at most two characters and four pairs of neighbours.
 MOST_ODD = {"chars": 2 * EDITS, "pairs": 4 * EDITS}
+#: Pieces of a line that are looked up in another before their distance is computed.
+PIECES = 16
 LINE = ["line_a", "line_b"]
 PLACE = ["doc_id", "pos"]
 
@@ -75,6 +77,21 @@ def edit_distance_within(one: Column, other: Column, edits: int = EDITS) -> Colu
         .otherwise(distance <= edits)
 
 
+def shares_pieces(one: Column, other: Column, pieces: int = PIECES, edits: int = EDITS) -> Column:
+    """Whether all but ``edits`` of the equal pieces of ``one`` stand in ``other`` at nearly their place.
+
+    True for all strings within ``edits`` edits, of which each alters one piece and moves the others by
+    one character at most.  Rules out most others at little cost.
+    """
+    size = F.floor(F.char_length(one) / pieces).cast("int")
+
+    def found(i: int) -> Column:
+        near = F.substring(other, F.greatest(F.lit(1), size * i + 1 - edits), size + 2 * edits)
+        return F.contains(near, F.substring(one, size * i + 1, size)).cast("int")
+
+    return sum((found(i) for i in range(pieces)), F.lit(0)) >= pieces - edits
+
+
 def line_id() -> list[Column]:
     """128 bits that tell a line from all others; short lines are told apart by document too."""
     scope = F.when(F.char_length("line") < LEAST_SHARED_CHARS, F.col("doc_id")).otherwise(F.lit(-1))
@@ -162,7 +179,8 @@ def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
                  for x in ("one", "other")]
         same = [[F.col(f"{name}.{c}") == F.col(f"{x}_{c}") for c in LINE] for name, x in (("a", "one"), ("b", "other"))]
         return stored(stored(pairs.repartition(tasks, "a"), "line-pairs").join(sides[0], same[0]).join(sides[1], same[1])
-                      .where(edit_distance_within(F.col("one"), F.col("other")))
+                      .where(F.when(shares_pieces(F.col("one"), F.col("other")),
+                                    edit_distance_within(F.col("one"), F.col("other"))))
                       .select("a.line_a", "a.line_b").distinct(), "near-lines")
 
     later = posted.where("me <> first")
