@@ -123,13 +123,8 @@ def jobs_per_observation(jobs: DataFrame) -> DataFrame:
                  F.countDistinct(F.struct("clk_path", "sp3_path", "ionex_path")).alias("bundles")))
 
 
-def solver_task_count(jobs: int, executors: int) -> int:
-    """Solver tasks for ``jobs`` jobs: min(executors, jobs div 20 + 1), or executors for none."""
-    return min(executors, jobs // 20 + 1) if jobs > 0 else executors
-
-
 def partition_plan(job_count: F.Column, executors: int) -> F.Column:
-    """``solver_task_count`` as a column expression over a job count."""
+    """Solver tasks for a job count: min(executors, jobs div 20 + 1), or executors for none."""
     return F.when(job_count > 0, F.least(F.lit(executors),
                                          (job_count / 20).cast("long") + 1)) \
             .otherwise(F.lit(executors)).cast("int")

@@ -125,22 +125,17 @@ def resume_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     read_table(spark, tables_dir, "solver_runs"))
 
 
-def run_plan(inputs: RunInputs, solver: runner.Solver, executors: int | None = None,
-             earlier_runs: DataFrame | None = None) -> DataFrame:
+def run_plan(inputs: RunInputs, solver: runner.Solver, earlier_runs: DataFrame | None = None) -> DataFrame:
     """Run ``solver`` for every planned job (not stored; see ``ProcessRun``).
 
     Jobs that succeeded in ``earlier_runs`` are left out.
-    File bytes are attached once per work item, not once per job; the solver
-    task then runs the item's jobs one after another on the staged files.
     """
     jobs, localized = inputs.jobs(), inputs.localized()
     if earlier_runs is not None:
         jobs = run_reports.pending_jobs(jobs, earlier_runs)
     items = runner.jobs_by_work_item(prof.bind_profiles(jobs, localized))
-    with_inputs = prof.attach_inputs(items, inputs.archive)
-    resources = runner.ship_resources(
-        jobs.sparkSession, [r["path"] for r in prof.distinct_resources(localized).collect()])
-    return runner.run_jobs(with_inputs, solver, resources, executors)
+    resources = {r["profile"]: r["resources"] for r in localized.select("profile", "resources").collect()}
+    return runner.run_jobs(items, inputs.archive, solver, resources)
 
 
 def output_lines(runs: DataFrame) -> DataFrame:
@@ -163,8 +158,7 @@ class ProcessRun:
     and all tables cover both.
     """
 
-    def __init__(self, inputs: RunInputs, solver: runner.Solver, executors: int | None = None,
-                 results_table: str | None = None, resume: str | None = None):
+    def __init__(self, inputs: RunInputs, solver: runner.Solver, results_table: str | None = None, resume: str | None = None):
         spark = inputs.catalog.sparkSession
         self.run_dir = resume or new_run_dir(spark, "process")
         stored = spark.read.schema(f"{runner.RUN_SCHEMA}, run_id bigint, session string")
@@ -173,7 +167,7 @@ class ProcessRun:
             earlier = stored.parquet(f"{resume}/runs")
             last_id = earlier.agg(F.max("run_id")).first()[0]
             next_id = 0 if last_id is None else last_id + 1
-        run_plan(inputs, solver, executors, earlier) \
+        run_plan(inputs, solver, earlier) \
             .withColumn("run_id", F.monotonically_increasing_id() + F.lit(next_id)) \
             .write.parquet(f"{self.run_dir}/runs/session={uuid.uuid4().hex}")
         self.runs = stored.parquet(f"{self.run_dir}/runs").drop("session")

@@ -7,9 +7,10 @@ import stat
 from dataclasses import replace
 
 from conftest import tables
+from pyspark.sql import functions as F
 
 from gnssflow.operators import profiles as prof
-from gnssflow.operators.runner import CommandSolver
+from gnssflow.operators.runner import CommandSolver, deal_jobs, jobs_by_work_item
 from gnssflow.plans import processing
 from gnssflow.plans.ingest import IngestRun
 
@@ -20,7 +21,7 @@ def _script(folder: str, refused: str = "SPP.conf") -> str:
     with open(path, "w") as fh:
         fh.write("""#!/bin/sh
 profile="$2"; out="$8"
-for f in "$9" "${10}" "${11}" "${12}" "${13}" "$profile"; do
+for f in "$9" "${10}" "${11}" "${12}" "${13}" "$profile" ant_2026a.atx; do
   [ -f "$f" ] || { echo "missing $f"; exit 7; }
 done
 case "$profile" in REFUSED) echo "refusing $profile" >&2; exit 5;; esac
@@ -30,10 +31,21 @@ printf '%% made up\\n2026/03/02 00:00:00.500 1 2 3 1 5 0 0 0 0 0 0 0 0\\n' > "$o
     return path
 
 
+def _with_aux_files(inputs: processing.RunInputs, folder: str) -> processing.RunInputs:
+    # Made-up antenna and bias files, since those that the profiles name exist on no test machine.
+    os.makedirs(f"{folder}/aux", exist_ok=True)
+    for row in inputs.aux_files.collect():
+        with open(f"{folder}/aux/{os.path.basename(row.path)}", "w") as fh:
+            fh.write("made up")
+    return replace(inputs, **{name: getattr(inputs, name).withColumn(
+        column, F.replace(column, F.lit("/opt/gnss/aux"), F.lit(f"{folder}/aux")))
+        for name, column in (("aux_files", "path"), ("profiles", "config"))})
+
+
 def test_command_solver_runs_every_job(spark, scratch_dir):
     folder = tables("sf0.01")
     solver = CommandSolver(_script(scratch_dir), timeout_s=60)
-    runs = processing.run_plan(processing.stored_inputs(spark, folder), solver, executors=4)
+    runs = processing.run_plan(_with_aux_files(processing.stored_inputs(spark, folder), scratch_dir), solver)
     runs.write.parquet(f"{scratch_dir}/runs")
     runs = spark.read.parquet(f"{scratch_dir}/runs")
     jobs = processing.plan(spark, folder)
@@ -54,7 +66,7 @@ def test_command_solver_runs_every_job(spark, scratch_dir):
 
 
 def test_ingested_files_are_processed_and_only_open_jobs_resumed(spark, scratch_dir):
-    stored = processing.stored_inputs(spark, tables("sf0.001"))
+    stored = _with_aux_files(processing.stored_inputs(spark, tables("sf0.001")), scratch_dir)
     ingested = IngestRun(spark, tables("sf0.001"))
     ingested.archive.store(stored.archive)
     inputs = replace(stored, catalog=ingested.catalog.read(), archive=ingested.archive.read())
@@ -72,9 +84,17 @@ def test_ingested_files_are_processed_and_only_open_jobs_resumed(spark, scratch_
     assert resumed.runs.where("status = 'ok'").count() == resumed.results.count() == ready
 
 
-def test_balance_jobs_partition_count(spark):
-    from gnssflow.operators.runner import balance_jobs
+def test_a_missing_auxiliary_file_fails_its_jobs(spark, scratch_dir):
+    inputs = processing.stored_inputs(spark, tables("sf0.001"))
+    runs = processing.run_plan(inputs, CommandSolver(_script(scratch_dir)))
+    assert {r.status for r in runs.select("status").distinct().collect()} == {"missing_input"}
+    assert "/opt/gnss/aux/ant_2026a.atx" in runs.first().log
+
 
-    df = spark.range(45).withColumnRenamed("id", "x")
-    assert balance_jobs(df, executors=16).rdd.getNumPartitions() == 3
-    assert balance_jobs(df, executors=2).rdd.getNumPartitions() == 2
+def test_jobs_are_dealt_in_small_tasks_of_one_bundle(spark):
+    inputs = processing.stored_inputs(spark, tables("sf0.01"))
+    items = jobs_by_work_item(prof.bind_profiles(inputs.jobs(), inputs.localized()))
+    tasks = deal_jobs(items).groupBy("task").agg(
+        F.sum(F.size("jobs")).alias("jobs"), F.countDistinct("clk_path", "sp3_path", "ionex_path").alias("bundles"))
+    assert tasks.where("bundles > 1 or jobs > 60").count() == 0
+    assert tasks.agg(F.sum("jobs")).first()[0] == inputs.jobs().count()
