@@ -56,6 +56,19 @@ def test_edit_distance(spark):
         assert pairs.where(near != (F.levenshtein("a", "b") <= edits)).count() == 0
 
 
+def test_pieces_are_found_in_all_strings_within_two_edits(spark):
+    line = "".join(chr(97 + i * i % 23) for i in range(75)) + "é end"
+    edited = [line[:i] + x + line[i + gone:j] + y + line[j + 1:] for i in range(0, 78, 7) for j in range(i + 1, 80, 5)
+              for x, gone in (("", 1), ("Z", 0), ("Z", 1)) for y in ("", "YY", "Y")]
+    pairs = spark.createDataFrame([(line, other) for other in edited], "a string, b string") \
+        .where(F.levenshtein("a", "b") <= 2)
+    assert pairs.count() > 500
+    for one, other in (("a", "b"), ("b", "a")):
+        assert pairs.where(~line_dedup.shares_pieces(F.col(one), F.col(other))).count() == 0
+    swapped = spark.createDataFrame([("new " + line, line + " old")], "a string, b string")
+    assert swapped.where(line_dedup.shares_pieces(F.col("a"), F.col("b"))).count() == 0
+
+
 def test_passages(spark, docs, empty):
     items = spark.createDataFrame([(1, " ".join(f"W{i}" for i in range(20, 35))), (2, None), (3, "short, one"),
                                    (4, "w3 w2 w1")], "item_id long, text string")
