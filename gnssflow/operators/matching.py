@@ -25,6 +25,8 @@ DEFAULT_TOLERANCE_S = 3600
 DAY_S = 86400
 # Bundle rows up to which work-item matching broadcasts the bundles.
 BROADCAST_BUNDLES = 1_000_000
+# The file kind that each input path of a match refers to.
+INPUT_KINDS = {"obs_path": "obs", "nav_path": "rinex", "clk_path": "clk", "sp3_path": "sp3", "ionex_path": "ionex"}
 
 
 def files_of_type(catalog: DataFrame, kind: str) -> DataFrame:
@@ -123,20 +125,50 @@ def inverted_windows(work: DataFrame) -> DataFrame:
             .withColumn("overrun_s", F.col("rover_time_start") - F.col("rover_time_end")))
 
 
-def unmatched_observations(catalog: DataFrame, pairs: DataFrame, work: DataFrame) -> DataFrame:
+def _span() -> F.Column:
+    return F.concat_ws(" ", *(F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in ("time_start", "time_end")))
+
+
+def distinct_spans(catalog: DataFrame) -> DataFrame:
+    """A catalog with one row per file kind and time span, and the number of ``files`` it stands for.
+
+    Matching depends on kinds and times alone, so it can run on these few rows where only counts or
+    existence are asked for.  ``path`` names the span.
+    """
+    return catalog.groupBy("type", "time_start", "time_end").agg(F.count(F.lit(1)).alias("files")) \
+        .select(_span().alias("name"), "type", _span().alias("path"), "time_start", "time_end", "files")
+
+
+def count_matches(matches: DataFrame, spans: DataFrame) -> DataFrame:
+    """How many matches of files the ``matches`` of ``spans`` stand for, as one row with ``rows``."""
+    total = F.lit(1).cast("long")
+    for column, kind in INPUT_KINDS.items():
+        if column in matches.columns:
+            files = files_of_type(spans, kind).select(F.col("path").alias(column), F.col("files").alias(f"{column}_files"))
+            matches, total = matches.join(files, column), total * F.col(f"{column}_files")
+    return matches.agg(F.coalesce(F.sum(total), F.lit(0)).alias("rows"))
+
+
+def unmatched_observations(catalog: DataFrame) -> DataFrame:
     """Observation files that no work item uses, with the reason.
 
-    'no_nav' when no rover pair holds the file, else 'no_bundle'.
+    'no_nav' when no rover pair holds the file, else 'no_bundle'.  Files are
+    matched by their distinct time spans, so no pairs of files are built.
     """
+    spans = distinct_spans(catalog)
+    pairs = rover_pairs(spans)
+    work = work_items(pairs, product_bundles(spans))
     obs = (files_of_type(catalog, "obs")
            .where(F.col("path").isNotNull() & F.col("time_start").isNotNull()
                   & F.col("time_end").isNotNull())
            .select("name", "path", "time_start", "time_end").dropDuplicates())
-    used = work.select(F.col("obs_path").alias("path")).distinct()
-    paired = pairs.select(F.col("obs_path").alias("path")).distinct() \
-        .withColumn("paired", F.lit(True))
-    return (obs.join(used, "path", "left_anti")
-            .join(paired, "path", "left")
+
+    def paths_in(matches: DataFrame) -> DataFrame:
+        found = matches.select(F.col("obs_path").alias("span")).distinct()
+        return obs.select("path", _span().alias("span")).join(found, "span", "left_semi").select("path").distinct()
+
+    return (obs.join(paths_in(work), "path", "left_anti")
+            .join(paths_in(pairs).withColumn("paired", F.lit(True)), "path", "left")
             .select("name", "path", "time_start", "time_end",
                     F.when(F.col("paired"), F.lit("no_bundle")).otherwise(F.lit("no_nav"))
                     .alias("reason")))

@@ -51,10 +51,7 @@ def inverted_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation files that can never be processed, and why."""
-    catalog = _catalog(spark, tables_dir)
-    pairs = matching.rover_pairs(catalog)
-    work = matching.work_items(pairs, matching.product_bundles(catalog))
-    return matching.unmatched_observations(catalog, pairs, work)
+    return matching.unmatched_observations(_catalog(spark, tables_dir))
 
 
 def product_days(spark: SparkSession, tables_dir: str) -> DataFrame:

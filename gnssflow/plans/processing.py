@@ -114,7 +114,11 @@ def jobs_per_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def solver_partition_plan(spark: SparkSession, tables_dir: str, executors: int = 16) -> DataFrame:
     """Job count and the number of solver tasks for ``executors`` executors."""
-    counted = plan(spark, tables_dir).agg(F.count(F.lit(1)).alias("jobs"))
+    inputs = stored_inputs(spark, tables_dir)
+    spans = matching.distinct_spans(inputs.catalog)
+    work = matching.work_items(matching.rover_pairs(spans), matching.product_bundles(spans))
+    names = prof.profile_names(prof.scan_profiles(inputs.profiles))
+    counted = matching.count_matches(work, spans).select((F.col("rows") * len(names)).alias("jobs"))
     return counted.select("jobs", F.lit(executors).cast("int").alias("executors"),
                           prof.partition_plan(F.col("jobs"), executors).alias("partitions"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,21 +120,23 @@ def solver_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of bundles, rover pairs, work items, jobs and positions."""
-    from gnssflow.operators import matching
-    from gnssflow.plans.processing import plan
-
-    catalog = read_table(spark, tables_dir, "gnss_files")
-    bundles = matching.product_bundles(catalog)
-    pairs = matching.rover_pairs(catalog)
-    work = matching.work_items(pairs, bundles)
-    stages = [("bundles", bundles), ("rover_pairs", pairs), ("work_items", work),
-              ("jobs", plan(spark, tables_dir)), ("positions", results(spark, tables_dir))]
-    out = None
-    for stage, df in stages:
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Row counts of bundles, rover pairs, work items, jobs and positions.
+
+    Matches are counted from distinct time spans, without building them.
+    """
+    from gnssflow.operators import matching, profiles
+
+    spans = matching.distinct_spans(read_table(spark, tables_dir, "gnss_files"))
+    bundles, pairs = matching.product_bundles(spans), matching.rover_pairs(spans)
+    work = matching.count_matches(matching.work_items(pairs, bundles), spans)
+    names = profiles.profile_names(profiles.scan_profiles(read_table(spark, tables_dir, "profiles")))
+    counts = {"bundles": matching.count_matches(bundles, spans),
+              "rover_pairs": matching.count_matches(pairs, spans),
+              "work_items": work,
+              "jobs": work.select((F.col("rows") * len(names)).alias("rows")),
+              "positions": results(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))}
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(stage).alias("stage"), "rows")
+                                          for stage, rows in counts.items()))
 
 
 # Reference SQL (DuckDB) for the jobs above.  Whitespace is spelled out
