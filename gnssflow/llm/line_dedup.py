@@ -2,9 +2,10 @@
 
 Of equal lines the first in document order stays.  Lines that differ in at most two
 characters are found with a segment index: a long line is cut into three segments, of which two
-edits leave at least one intact, at nearly its old place.  Lines that share a segment of the
-same length class meet there, and a banded bit-parallel edit distance decides.  Built-in
-functions only.
+edits leave at least one intact, at nearly its old place; a line of medium length into four, of
+which they leave two.  Lines that share such segments of the same length class meet there, and an
+edit distance decides.  In lines under 20 characters one edit is allowed, and those under 10
+must be equal, since two edits turn short lines into different ones.  Built-in functions only.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from gnssflow.llm.common import broadcast_up_to, read_table, stored
 
 EDITS = 2
-#: Shorter lines are only compared within their document; shorter ones than the second, only exactly.
-LEAST_SHARED_CHARS, LEAST_NEAR_CHARS = 20, 72
-#: Lengths per class; a segment has a third of the shortest length of its line's class.
-CLASS_CHARS = 24
+#: Shortest lines in which one edit and two edits are allowed, and shortest that are cut into three segments.
+ONE_EDIT_CHARS, TWO_EDITS_CHARS, LONG_CHARS = 10, 20, 72
+#: Lengths per class of long and of medium lines; a segment has a third or a quarter of the shortest length.
+CLASS_CHARS, MEDIUM_CLASS_CHARS = 24, 8
 #: One edit changes the counts of at most two characters and four pairs of neighbours.
 MOST_ODD = {"chars": 2 * EDITS, "pairs": 4 * EDITS}
 #: Pieces of a line that are looked up in another before their distance is computed.
@@ -92,24 +93,29 @@ def shares_pieces(one: Column, other: Column, pieces: int = PIECES, edits: int =
     return sum((found(i) for i in range(pieces)), F.lit(0)) >= pieces - edits
 
 
+def near_lines(one: Column, other: Column) -> Column:
+    """Whether two lines differ by no more edits than the shorter of them allows."""
+    shorter = F.least(F.char_length(one), F.char_length(other))
+    return F.when(shorter < ONE_EDIT_CHARS, one == other) \
+        .when(shorter < TWO_EDITS_CHARS, F.levenshtein(one, other, 1) >= 0) \
+        .when(shorter < LONG_CHARS, F.levenshtein(one, other, EDITS) >= 0) \
+        .otherwise(F.when(shares_pieces(one, other), edit_distance_within(one, other)).otherwise(False))
+
+
 def line_id() -> list[Column]:
-    """128 bits that tell a line from all others; short lines are told apart by document too."""
-    scope = F.when(F.char_length("line") < LEAST_SHARED_CHARS, F.col("doc_id")).otherwise(F.lit(-1))
-    return [F.xxhash64("line", scope).alias("line_a"), F.xxhash64(scope, "line").alias("line_b")]
+    """128 bits that tell a line from all others."""
+    return [F.xxhash64("line", F.lit(-1)).alias("line_a"), F.xxhash64(F.lit(-1), "line").alias("line_b")]
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """Non-blank lines of documents: doc_id, pos from 0, line, and a 128-bit id of the line.
-
-    Short lines have ids of their own in each document.
-    """
+    """Non-blank lines of documents: doc_id, pos from 0, line, and a 128-bit id of the line."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")) \
         .where(F.trim("line") != "")
     return lines.select("doc_id", "pos", "line", *line_id())
 
 
-def segment_keys(line: Column) -> Column:
-    """Keys under which lines that differ in at most two characters meet; null for short lines."""
+def long_keys(line: Column) -> Column:
+    """Single segments of a third of a line, the middle one also from the places beside it."""
     length = F.char_length(line)
 
     def keys(size: Column) -> list[Column]:
@@ -118,9 +124,53 @@ def segment_keys(line: Column) -> Column:
 
     size = F.floor(length / CLASS_CHARS).cast("int") * (CLASS_CHARS // 3)
     # The longer of two lines may begin the next class, and looks in the class below too.
-    below = (length % CLASS_CHARS < EDITS) & (length >= LEAST_NEAR_CHARS + CLASS_CHARS)
-    every = F.when(below, F.array(*keys(size), *keys(size - CLASS_CHARS // 3))).otherwise(F.array(*keys(size)))
-    return F.when(length >= LEAST_NEAR_CHARS, F.array_distinct(every))
+    below = (length % CLASS_CHARS < EDITS) & (length >= LONG_CHARS + CLASS_CHARS)
+    return F.when(below, F.array(*keys(size), *keys(size - CLASS_CHARS // 3))).otherwise(F.array(*keys(size)))
+
+
+def medium_keys(line: Column) -> Column:
+    """Pairs of segments of a quarter of a line.
+
+    A third of a medium line is so short that unrelated lines share it.  Two edits leave two quarters
+    intact; one that has an edit on either side is also taken from the places beside its own.
+    """
+    length = F.char_length(line)
+
+    def keys(size: Column) -> Column:
+        def part(start: Column, quarters: int = 1) -> Column:
+            return F.substring(line, start, size * quarters)
+
+        first, last = part(F.lit(1)), part(length - size + 1)
+        pairs = [(part(F.lit(1), 2),), (part(length - 2 * size + 1, 2),), (first, last)]
+        numbered = list(enumerate(pairs))
+        for shift in (-1, 0, 1):
+            numbered += [(3, (first, part(length - 2 * size + 1 + shift))), (4, (part(size + 1 + shift), last)),
+                         (5, (part(size + 1 + shift, 2),))]
+        return F.array(*(F.xxhash64(F.lit(10 + number), size, *parts) for number, parts in numbered))
+
+    size = F.floor(length / MEDIUM_CLASS_CHARS).cast("int") * (MEDIUM_CLASS_CHARS // 4)
+    own = F.when(length < LONG_CHARS, keys(size)).otherwise(F.array().cast("array<bigint>"))
+    below = (length % MEDIUM_CLASS_CHARS < EDITS) & (length >= TWO_EDITS_CHARS + EDITS)
+    return F.when(below, F.concat(own, keys(size - MEDIUM_CLASS_CHARS // 4))).otherwise(own)
+
+
+def short_keys(line: Column) -> Column:
+    """A line as it is and without each of its characters: lines that differ by one edit share one of these."""
+    length = F.char_length(line)
+    shortened = F.transform(F.sequence(F.lit(1), length), lambda i: F.xxhash64(
+        F.lit(20), F.concat(F.substring(line, F.lit(1), i - 1), F.substring(line, i + 1, length))))
+    return F.concat(F.array(F.xxhash64(F.lit(20), line)), shortened)
+
+
+def segment_keys(line: Column) -> Column:
+    """Keys under which nearly equal lines meet; null for lines that must be equal."""
+    length = F.char_length(line)
+    every = F.when(length >= LONG_CHARS + EDITS, long_keys(line)) \
+        .when(length >= LONG_CHARS, F.concat(long_keys(line), medium_keys(line))) \
+        .when(length > TWO_EDITS_CHARS, medium_keys(line)) \
+        .when(length == TWO_EDITS_CHARS, F.concat(medium_keys(line), short_keys(line))) \
+        .when(length >= ONE_EDIT_CHARS, short_keys(line))
+    return F.array_distinct(every)
 
 
 def odd_parts(parts: Column) -> Column:
@@ -179,8 +229,7 @@ def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
                  for x in ("one", "other")]
         same = [[F.col(f"{name}.{c}") == F.col(f"{x}_{c}") for c in LINE] for name, x in (("a", "one"), ("b", "other"))]
         return stored(stored(pairs.repartition(tasks, "a"), "line-pairs").join(sides[0], same[0]).join(sides[1], same[1])
-                      .where(F.when(shares_pieces(F.col("one"), F.col("other")),
-                                    edit_distance_within(F.col("one"), F.col("other"))))
+                      .where(near_lines(F.col("one"), F.col("other")))
                       .select("a.line_a", "a.line_b").distinct(), "near-lines")
 
     later = posted.where("me <> first")

@@ -1,5 +1,7 @@
 """Operators on small tables with nulls, empty and repeated texts, and clashing columns."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,10 +46,37 @@ def test_line_dedup(docs, empty):
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found[0] == LONG and found[5] == "" and found[2] is None and found[3] == ""
     assert found[6] == "Intro\nA line of its own, long enough."
-    assert found[1] == LONG + " more" and found[4] == found[7] == "short one"
+    assert found[1] == LONG + " more" and found[4] == "short one" and found[7] == ""
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_are_compared_across_documents(spark):
+    # Made-up lines, and whether the second of a pair repeats the first.
+    pairs = [("Les.", "Les.", True), ("Moi.", "Toi.", False), ("Read more here", "Read more, here", True),
+             ("Print this page", "Paint this pages", False),
+             ("Sign up for our letter now", "Sign up for our better now", True),
+             ("Copyright by the authors, all rights reserved", "copyright by the author, all rights reserved", True)]
+    rows = [(2 * i + j, line) for i, pair in enumerate(pairs) for j, line in enumerate(pair[:2])]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[2 * i + 1] == "" for i in range(len(pairs))] == [repeated for _, _, repeated in pairs]
+    assert all(found[2 * i] for i in range(len(pairs)))
+
+
+def test_near_lines_of_all_lengths_share_a_key(spark):
+    rng, rows = random.Random(4), []
+    for length in [*range(10, 101)] * 12:
+        line = other = "".join(rng.choice("abcdefgh ") for _ in range(length))
+        for _ in range(2):
+            at, gone = rng.randint(0, len(other)), rng.randint(0, 1)
+            other = other[:at] + rng.choice(["", "x", "a"]) + other[at + gone:]
+        rows.append((line, other))
+    near = spark.createDataFrame(rows, "a string, b string").where(line_dedup.near_lines(F.col("a"), F.col("b")))
+    assert near.count() > 900
+    assert near.where(F.least(F.length("a"), F.length("b")) >= line_dedup.ONE_EDIT_CHARS).where(~F.arrays_overlap(
+        line_dedup.segment_keys(F.col("a")), line_dedup.segment_keys(F.col("b")))).count() == 0
+
+
 def test_edit_distance(spark):
     pairs = spark.createDataFrame([("abcdef", "abxdef"), ("abcdef", "bcdefg"), ("abcdef", "fedcba"), ("é", ""),
                                    ("", ""), ("aaaa", "aabbaa"), ("abcabc", "cabcab")], "a string, b string")
