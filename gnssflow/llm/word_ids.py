@@ -3,7 +3,8 @@
 A byte-level tokenizer never joins characters across a single blank between
 two words, so a text is cut there, and the ids of its words are looked up.
 Words not seen before go through the tokenizer file's own pre-tokenizer and
-model.  Texts with runs of white space that a cut could split are encoded whole.
+model.  Texts with runs of white space that a cut could split are encoded whole, and so are
+texts that hold one of the tokenizer's added tokens, such as an end-of-text mark.
 """
 
 from __future__ import annotations
@@ -50,11 +51,12 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
         if self.tokenizer.normalizer is not None:
             raise ValueError("a tokenizer with a normalizer can't be cut at blanks")
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = self.tokenizer.model.tokenize
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = re.compile("|".join([RUN_OF_BLANKS.pattern, *added]))
         self.alphabet, self.endings = _Alphabet(self.split), {"": b""}
         self.limit, self.older = limit, {}
 
@@ -87,7 +89,7 @@ class WordIds(dict):
         """Ids of the whole text; null has none."""
         if not text:
             return b""
-        if RUN_OF_BLANKS.search(text):
+        if self.uncut.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.split(" ")
         return self.piece(first) + b"".join(map(self.__getitem__, rest))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from gnssflow.llm.id_coder import decode_block, encode_block
 from gnssflow.llm.main_text import match_trees, read_page, tree_of
@@ -15,11 +16,11 @@ from gnssflow.llm.word_ids import WordIds, default_tokenizer
 
 
 def test_word_ids_equal_whole_encoding():
-    words = WordIds(default_tokenizer(), limit=3)
-    for text in ["", " ", "a  ", "a   b", "a \n b", "\n\n a  b\t c", "it's 'tis 12 3a <|endoftext|> x",
+    words, tokenizer = WordIds(default_tokenizer(), limit=3), Tokenizer.from_file(default_tokenizer())
+    for text in ["", " ", "a  ", "a   b", "a \n b", "\n\n a  b\t c", "it's 'tis 12 3a <|endoftext|> x", "a<|endoftext|>",
                  "é ñ\x1c b\n", "a\n  b", "one two three, four. one two"]:
         assert list(memoryview(words.encode(text)).cast("I") if text else []) \
-            == words.tokenizer.encode(text, add_special_tokens=False).ids
+            == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 129, 5000])
