@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType
 
-from gnssflow.llm.common import read_table, stored
+from gnssflow.llm.common import broadcast_up_to, read_table, stored
 
 #: Documents from which labels are learned: the bound of the training sample.
 TRAINING_DOCUMENTS = 20_000
@@ -34,8 +34,12 @@ SHORTEST_STEM, FUZZY_LENGTH, WINDOW = 4, 5, 8
 LEAST_PRECISION, LEAST_EVIDENCE = 0.95, 5.0
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 QUOTED = re.compile(r"\"[^\"\n]{1,300}\"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]")
-#: Bias, exact matches, misspelled matches, quoted matches: what the model assumes before training.
-PRIOR = np.array([-3.0, 5.0, 4.0, 1.0])
+#: Score of texts without a match, as a logarithm of odds.  It isn't trained: many clean texts without a
+#: match would lower it, and with it the scores of texts that have one, about which they say nothing.
+BIAS = -3.0
+#: Weights of matches and of quoted matches before training.  Misspelled matches weigh as much as exact
+#: ones, since labelled texts may hold too few of them to learn a weight.
+PRIOR = np.array([5.0, 1.0])
 
 
 def words_of(text: str) -> list[str]:
@@ -235,10 +239,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def misspelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(lexicon)
         for batch in batches:
-            yield batch[[matcher.match(word) == 2 for word in batch["word"]]]
-
-    known = words.where("clean > 0").select("word").mapInPandas(misspelled, "word string") \
-        .limit(CANDIDATE_STEMS).collect()
+            found = Counter(word for text in batch["text"] for word in set(words_of(text or ""))
+                            if matcher[word] == 2)
+            yield pd.DataFrame(list(found.items()), columns=["word", "n"])
+
+    # Words of clean texts are no misspellings; all labelled texts count here, not just the sample.
+    clean_ids = stored(labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+                       .where("toxic = 0").select("doc_id"), "clean-labels")
+    known = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
+        .join(broadcast_up_to(clean_ids), "doc_id").select("text").mapInPandas(misspelled, "word string, n long") \
+        .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CANDIDATE_STEMS).collect() \
+        if entries else []
     lexicon = Lexicon(entries, frozenset(r.word for r in known))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -251,20 +262,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .groupBy("a", "b", "c", "toxic").count().toPandas()
     weights = PRIOR.copy()
     if len(found) and toxic and clean:
-        x = np.column_stack([np.ones(len(found)), found[["a", "b", "c"]].to_numpy()])
+        x = np.column_stack([found["a"] + found["b"], found["c"]])
         y, n = found["toxic"].to_numpy(float), found["count"].to_numpy(float)
 
         def loss(w: np.ndarray) -> float:  # with a normal prior around PRIOR
-            return n @ np.logaddexp(0, (1 - 2 * y) * (x @ w)) + ((w - PRIOR) ** 2).sum() / 2
+            return n @ np.logaddexp(0, (1 - 2 * y) * (BIAS + x @ w)) + ((w - PRIOR) ** 2).sum() / 2
 
         for _ in range(50):  # Newton's method; a step that overshoots is halved
-            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            p = 1 / (1 + np.exp(-np.clip(BIAS + x @ weights, -30, 30)))
             slope = x.T @ (n * (y - p)) - (weights - PRIOR)
-            step = np.linalg.solve((x.T * (n * p * (1 - p))) @ x + np.eye(4), slope)
+            step = np.linalg.solve((x.T * (n * p * (1 - p))) @ x + np.eye(2), slope)
             while np.abs(step).max() > 1e-6 and loss(weights + step) > loss(weights):
                 step = step / 2
             weights = weights + step
-    return ToxicityModel(lexicon, weights)
+    matches, quoted = weights
+    return ToxicityModel(lexicon, np.array([BIAS, matches, matches, quoted]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:

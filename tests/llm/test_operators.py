@@ -157,3 +157,15 @@ def test_toxicity(spark, empty):
     assert all((scored[i] >= 0.5) == (i % 4 == 0) for i in range(400))
     assert scored[900] >= 0.5 > scored[901]
     assert toxicity.fit_toxicity(empty, labels.limit(0)).lexicon.entries == {}
+
+
+def test_one_misspelled_term_makes_a_text_toxic(spark):
+    # Made-up insults; toxic texts are few and repeat them.
+    texts = [(i, " ".join(f"plain{(i * 31 + j * 97) % 4001}" for j in range(20)) + " grobian" * 3 * (i % 20 == 0))
+             for i in range(2000)]
+    docs = spark.createDataFrame([*texts, (9000, "what a grobean"), (9001, 'the word "grobian" is old')],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    scored = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert scored[9000] >= 0.5 > scored[9001]
+    assert all((scored[i] >= 0.5) == (i % 20 == 0) for i in range(2000))
