@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from gnssflow.llm.common import broadcast_up_to, read_table, stored
 
@@ -28,6 +28,8 @@ from gnssflow.llm.common import broadcast_up_to, read_table, stored
 TRAINING_DOCUMENTS = 20_000
 #: Most words and stems taken from the training sample, most frequent first.
 CANDIDATE_STEMS = 20_000
+#: Groups of word hashes by which copies are recognised, and hashes in each.
+BANDS, BAND_HASHES = 4, 6
 SHORTEST_STEM, FUZZY_LENGTH, WINDOW = 4, 5, 8
 #: Least share of an entry's documents that are toxic, if both kinds were equally common, and how
 #: far its evidence must exceed what chance gives the best of all words (as a logarithm).
@@ -179,11 +181,22 @@ def choose_entries(stems: dict[str, tuple[int, int, bool]]) -> dict[str, bool]:
     return entries
 
 
-@F.pandas_udf(LongType())
+@F.pandas_udf(ArrayType(LongType()))
 def _likeness(texts: pd.Series) -> pd.Series:
-    """The smallest checksum of a text's words, which copies with few changes usually share."""
-    return texts.map(lambda text: min((zlib.crc32(w.encode()) for w in set(words_of(text or ""))),
-                                      default=-1))
+    """Checksums of several groups of smallest word hashes.
+
+    Copies with few changes nearly always share a group; texts that merely share some words rarely do.
+    """
+    rng = np.random.default_rng(1)
+    factors, shifts = rng.integers(1, 1 << 31, (2, BANDS * BAND_HASHES, 1), dtype=np.uint64)
+
+    def bands(text: str | None) -> list[int]:
+        words = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in set(words_of(text or ""))] or [0],
+                         dtype=np.uint64)
+        least = ((words * factors + shifts) % np.uint64((1 << 31) - 1)).min(axis=1).reshape(BANDS, BAND_HASHES)
+        return [zlib.crc32(band.tobytes()) << 31 | zlib.adler32(band.tobytes()) >> 1 for band in least]
+
+    return texts.map(bands)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -200,7 +213,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     training = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
         .join(F.broadcast(sample), "doc_id") \
         .select("text", "toxic", _likeness("text").alias("likeness")) \
-        .dropDuplicates(["likeness", "toxic"])
+        .select("text", "toxic", *(F.get("likeness", F.lit(i)).alias(f"likeness_{i}") for i in range(BANDS)))
+    for i in range(BANDS):
+        training = training.dropDuplicates([f"likeness_{i}", "toxic"])
     training = stored(training.select("text", "toxic"), "training-documents")
     totals = dict(training.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)

@@ -1,6 +1,7 @@
 """Operators on small tables with nulls, empty and repeated texts, and clashing columns."""
 
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +170,13 @@ def test_one_misspelled_term_makes_a_text_toxic(spark):
     scored = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
     assert scored[9000] >= 0.5 > scored[9001]
     assert all((scored[i] >= 0.5) == (i % 20 == 0) for i in range(2000))
+
+
+def test_texts_that_share_a_word_are_no_copies(spark):
+    # Made-up insults; the word that all texts share has a smaller checksum than their other words.
+    shared = min((f"shared{i}" for i in range(200_000)), key=lambda word: zlib.crc32(word.encode()))
+    texts = [(i, f"{shared} " + " ".join(f"plain{(i * 31 + j * 97) % 4001}" for j in range(20))
+              + " grobian" * (i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    assert "grobian" in toxicity.fit_toxicity(docs, labels).lexicon.entries
