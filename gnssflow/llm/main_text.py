@@ -4,7 +4,8 @@ Every page is read as a tree of elements in which equal siblings are folded into
 one.  The most common tree of a host is its template; the trees of its other pages are
 aligned with it by simple tree matching.  Text that stays the same at a template node on
 nearly all pages belongs to the template; what varies there is content.  Elements that
-HTML or their names mark as navigation, adverts, comments and the like are left out.
+HTML or their names mark as navigation, adverts, comments and the like are left out, unless
+they hold the article: names such as "has-sidebar" tell of a layout.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ LEFT_OUT_NAMES = set(
     "cookies consent disqus footer header masthead menu nav navbar navigation newsletter notice "
     "notices popup promo promoted related reply replies respond share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget complementary contentinfo search".split())
+#: Elements that are never left out for their names.
+NEVER_LEFT_OUT = {"html", "body", "main", "article"}
+#: If less than this share of a page's text stands outside elements with such names, they hold the article.
+LEAST_OUTSIDE = 0.1
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Open elements that a new element of the kind closes.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -54,16 +59,34 @@ def _is_left_out(attributes: str) -> bool:
     return any(word in LEFT_OUT_NAMES for word in re.split(r"[^a-z]+", names))
 
 
+def _article_level(blocks: list[tuple[str, str, int, int]]) -> int:
+    """Within how many elements with names from the list the article stands."""
+    total, elements = sum(len(block[1]) for block in blocks), {}
+    for _, text, element, level in blocks:
+        size, least = elements.get(element, (0, level))
+        elements[element] = (size + len(text), min(least, level))
+    # An article or main element with more text than stands outside such names is the article.
+    inner = max((level for element, (size, level) in elements.items()
+                 if element and size > sum(len(block[1]) for block in blocks if block[3] < level)), default=0)
+    for level in sorted({block[3] for block in blocks}):
+        outside = [block for block in blocks if block[3] <= level]
+        if sum(len(block[1]) for block in outside) >= LEAST_OUTSIDE * total \
+                and (level >= inner or any(block[2] for block in outside)):
+            return level
+    return 0
+
+
 def read_page(page: str) -> tuple[list[tuple[str, str]], set[str]]:
     """Blocks of the article as (path of elements, text), and the paths of the whole page."""
-    blocks, paths, open_tags = [], {""}, []  # open_tags: (name, path, left out, in article)
+    # open_tags: (name, path, left out, number of the article or main element, elements with listed names)
+    blocks, paths, open_tags, articles = [], {""}, [], 0
     parts: list[str] = []
-    state = ("", "", False, False)
+    outermost = state = ("", "", False, 0, 0)
 
     def close_block() -> None:
         text = " ".join("".join(parts).split())
         if text and not state[2]:
-            blocks.append((state[1], text, state[3]))
+            blocks.append((state[1], text, state[3], state[4]))
         parts.clear()
 
     at = 0
@@ -88,11 +111,11 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], set[str]]:
             close_block()
             while open_tags.pop()[0] != name:
                 pass
-            state = open_tags[-1] if open_tags else ("", "", False, False)
+            state = open_tags[-1] if open_tags else outermost
             continue
         attributes = mark[3] or ""
-        left_out = name in LEFT_OUT or bool(attributes.strip()) and _is_left_out(attributes)
-        if inline and not left_out or name in VOID:
+        named = name not in NEVER_LEFT_OUT and bool(attributes.strip()) and _is_left_out(attributes)
+        if inline and not named or name in VOID:
             if not inline:
                 close_block()
             continue
@@ -104,7 +127,7 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], set[str]]:
             while closes and open_tags and open_tags[-1][0] not in SCOPES:
                 if open_tags.pop()[0] in closes and name != "tr":
                     break
-            state = open_tags[-1] if open_tags else ("", "", False, False)
+            state = open_tags[-1] if open_tags else outermost
         if name in RAW_TEXT:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -115,11 +138,16 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], set[str]]:
             continue
         path = f"{state[1]}/{name}"
         paths.add(path)
-        state = (name, path, state[2] or left_out, state[3] or name in ("article", "main"))
+        if name in ("article", "main") and not state[3]:
+            articles += 1
+            state = (*state[:3], articles, state[4])
+        state = (name, path, state[2] or name in LEFT_OUT, state[3], state[4] + named)
         open_tags.append(state)
     close_block()
+    level = _article_level(blocks)
+    blocks = [block for block in blocks if block[3] <= level]
     in_article = any(block[2] for block in blocks)
-    return [(path, text) for path, text, inside in blocks if inside or not in_article], paths
+    return [(path, text) for path, text, inside, _ in blocks if inside or not in_article], paths
 
 
 def tree_of(paths: list[str]) -> Tree:

@@ -102,6 +102,19 @@ def test_page_reading():
     assert read_page("plain &lt;") == ([("", "plain <")], {""})
 
 
+def test_names_of_layouts_leave_the_article():
+    def texts(page):
+        return [text for _, text in read_page(page)[0]]
+
+    story, side = "<p>A story of some length", "<div class='sidebar'>side</div>"
+    for page in [f"<body class='has-sidebar'>{story}</p>{side}", f"<article class='post has-comments'>{story}</article>",
+                 f"<p>Our site, since 1999</p><div class='with-sidebar'><article>{story}</article>{side}</div>",
+                 f"<div class='content-sidebar'><div>{story}</div>{side}</div>"]:
+        assert texts(page) == ["A story of some length"], page
+    assert texts(f"<div>{story}</div><div id='comments'><article>One</article><article>Two</article></div>") \
+        == ["A story of some length"]
+
+
 def test_tree_matching_skips_inserted_nodes():
     template, page = (tree_of(["", *paths]) for paths in (["/a", "/a/b", "/a/c"], ["/a", "/a/b", "/a/x", "/a/c"]))
     size, places = match_trees(template, page)
