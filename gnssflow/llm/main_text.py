@@ -3,7 +3,8 @@
 Every page is read as a tree of elements in which equal siblings are folded into
 one.  The most common tree of a host is its template; the trees of its other pages are
 aligned with it by simple tree matching.  Text that stays the same at a template node on
-nearly all pages belongs to the template; what varies there is content.  Elements that
+nearly all pages belongs to the template; what varies there is content.  Where a host has few
+pages, only nodes at which nothing varies count, and a host's only page has no template.  Elements that
 HTML or their names mark as navigation, adverts, comments and the like are left out, unless
 they hold the article: names such as "has-sidebar" tell of a layout.
 """
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gnssflow.llm.common import broadcast_up_to, read_table, stored
 
-#: Share of a host's different pages on which a text must recur to be template, and fewest pages.
-CONSTANT_SHARE, LEAST_PAGES = 0.9, 10
+#: Share of a host's different pages on which a text must recur to be template, if it has so many pages.
+CONSTANT_SHARE, MANY_PAGES = 0.9, 10
+#: Most of the text of few pages that can be template; pages that share more are copies of an article.
+MOST_TEMPLATE = 0.5
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"""
@@ -197,6 +200,22 @@ def _checksum(text: str) -> int:
     return zlib.crc32(data) << 31 | zlib.adler32(data) >> 1
 
 
+def constant_texts(pages: pd.DataFrame) -> list[int]:
+    """Template texts of a host with few pages: those at nodes that hold the same on every page."""
+    nodes: dict[str, list[set[int]]] = {}
+    sizes: dict[int, int] = {}
+    total = 0
+    for i, page in enumerate(pages.itertuples(index=False)):
+        places = _alignment(page.template, page.tree)
+        for path, text, size in zip(page.paths, page.texts, page.sizes):
+            total += size
+            sizes[text] = sizes.get(text, 0) + size
+            if path in places:
+                nodes.setdefault(places[path], [set() for _ in range(len(pages))])[i].add(text)
+    constant = {text for found in nodes.values() if all(texts == found[0] for texts in found) for text in found[0]}
+    return sorted(constant) if sum(sizes[text] for text in constant) <= MOST_TEMPLATE * total else []
+
+
 def template_texts(pages: DataFrame) -> DataFrame:
     """Hosts with the checksums of their template texts: (host, template array<long>).
 
@@ -208,15 +227,17 @@ def template_texts(pages: DataFrame) -> DataFrame:
             for url, page in zip(batch["url"], batch["html"]):
                 blocks, paths = read_page(page or "")
                 rows.append((_host(url), " ".join(sorted(paths)), _checksum("\n".join(t for _, t in blocks)),
-                             [path for path, _ in blocks], [_checksum(text) for _, text in blocks]))
-            yield pd.DataFrame(rows, columns=["host", "tree", "content", "paths", "texts"])
+                             [path for path, _ in blocks], [_checksum(text) for _, text in blocks],
+                             [len(text) for _, text in blocks]))
+            yield pd.DataFrame(rows, columns=["host", "tree", "content", "paths", "texts", "sizes"])
 
     read_pages = stored(pages.select(F.col("url").cast("string"), F.col("html").cast("string")).mapInPandas(
-        read, "host string, tree string, content long, paths array<string>, texts array<long>")
+        read, "host string, tree string, content long, paths array<string>, texts array<long>, sizes array<int>")
         .dropDuplicates(["host", "content"]), "page-blocks")
     trees = read_pages.groupBy("host", "tree").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("host").agg(F.max_by("tree", F.struct("n", "tree")).alias("template"),
-                             F.sum("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+                             F.sum("n").alias("pages")).where("pages > 1")
+    trees = stored(trees, "host-trees")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -227,11 +248,20 @@ def template_texts(pages: DataFrame) -> DataFrame:
                          if path in places}
             yield pd.DataFrame(rows, columns=["host", "pages", "node", "text"])
 
-    return read_pages.join(trees, "host").select("host", "tree", "template", "pages", "paths", "texts") \
+    def align_few(host: tuple[str], group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [host[0]], "template": [constant_texts(group)]})
+
+    # Hosts with many pages are left out before pages are dealt by host.
+    few = read_pages.join(broadcast_up_to(trees.where(F.col("pages") < MANY_PAGES), 50_000), "host") \
+        .select("host", "tree", "template", "paths", "texts", "sizes") \
+        .groupBy("host").applyInPandas(align_few, "host string, template array<long>").where(F.size("template") > 0)
+    many = read_pages.join(trees.where(F.col("pages") >= MANY_PAGES), "host") \
+        .select("host", "tree", "template", "pages", "paths", "texts") \
         .mapInPandas(align, "host string, pages long, node string, text long") \
         .groupBy("host", "pages", "node", "text").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= CONSTANT_SHARE * F.col("pages")) \
         .groupBy("host").agg(F.collect_set("text").alias("template"))
+    return many.unionByName(few)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

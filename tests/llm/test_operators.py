@@ -148,6 +148,18 @@ def test_main_text_drops_what_all_pages_share(spark):
     assert found[3] == "Story 3" and found[20] == "" and found[21] == "Read more of our site"
 
 
+def test_main_text_of_hosts_with_few_pages(spark):
+    menu = "<div><ul><li>Home<li>About us</ul></div>"
+    pages = [(i, "http://two.example/", f"{menu}<div><p>Story {i} is longer than the menu</div>") for i in range(2)]
+    pages += [(5 + i, "http://copies.example/", f"<h1>Title {i}</h1><p>The same long story on both pages") for i in range(2)]
+    pages += [(9, "http://single.example/", f"{menu}<p>Story")]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Story 1 is longer than the menu"
+    assert found[5] == "Title 0\nThe same long story on both pages"
+    assert found[9] == "Home\nAbout us\nStory"
+
+
 def test_toxicity(spark, empty):
     # Made-up insults; every fourth document is toxic.
     texts = [(i, " ".join(f"plain{(i * 31 + j * 97) % 4001}" for j in range(20)) + " you grobian" * (i % 4 == 0))
