@@ -4,11 +4,11 @@ A document is a vector of term impacts, which rise with a term's occurrences and
 fall with the document's length.  An item is a vector of term weights, and a
 document's score is their inner product, in whole numbers throughout.
 
-Documents are put into ball trees: each node knows the centre of its documents and
-the distance of the farthest one.  No document of a node can score more than its centre
-does plus that distance times the item's length.  A search opens the most promising
-node first and leaves out those that can't reach the scores found so far, so
-the result is that of scoring every document.
+Documents are put into ball trees.  A node's ball has a centre and, along each term, a radius:
+how far the impact of any of its documents exceeds the centre there.  Weights aren't negative, so no document of the
+node can score more than centre and radius together do, which takes whole numbers and no rounding.  A search
+opens the most promising node first and ends where nothing left can reach the scores found so
+far, so the result is that of scoring every document.
 """
 
 from __future__ import annotations
@@ -31,9 +31,8 @@ TOP = 10
 ITEM_BYTES = 1 << 20
 #: Numbers in a tree's table of documents by terms, which bounds its memory.
 TREE_CELLS = 1 << 21
-LEAF_ROWS = 16
-#: Bounds are sums of non-negative doubles; this covers their rounding for up to a million terms.
-ROUNDING = 1 + 1e-9
+#: Children of a node.
+FAN = 8
 
 
 def count_terms(text: bytes | None) -> Counter:
@@ -62,56 +61,41 @@ def document_vectors(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
 
 
 class BallTree:
-    """Rows of ``points`` in nested balls; children hold half of their parent's rows each."""
-
-    def __init__(self, points: np.ndarray):
-        self.order = np.arange(len(points))
-        self.spans, self.children = [(0, len(points))], []
-        centres, radii = [], []
-        for first, last in self.spans:  # grows as nodes are split
-            rows = points[self.order[first:last]]
-            centre = rows.mean(axis=0)
-            away = np.square(rows - centre).sum(axis=1)
-            centres.append(centre)
-            radii.append(math.sqrt(away.max()))
-            if last - first <= LEAF_ROWS:
-                self.children.append(())
-                continue
-            one = rows[away.argmax()]
-            other = rows[np.square(rows - one).sum(axis=1).argmax()]
-            middle = (last - first) // 2
-            halves = np.argpartition(rows @ (other - one), middle)
-            self.order[first:last] = self.order[first:last][halves]
-            self.children.append((len(self.spans), len(self.spans) + 1))
-            self.spans += [(first, first + middle), (first + middle, last)]
-        self.centres, self.radii = np.array(centres), np.array(radii)
-
-    def bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each node, a number that no row of it exceeds in its product with the weights."""
-        length = math.sqrt(float(np.square(weights.astype(float)).sum()))
-        return (self.centres[:, terms] @ weights + self.radii * length) * ROUNDING
-
-
-def search_tree(tree: BallTree, impacts: np.ndarray, doc_ids: np.ndarray, terms: np.ndarray,
-                weights: np.ndarray, best: list[tuple[int, int]], top: int) -> None:
-    """Add a tree's documents to ``best``, a heap of the ``top`` highest (score, -doc_id) above 0."""
-    bounds = tree.bounds(terms, weights)
-    nodes = [(-bounds[0], 0)]
-    while nodes:
-        bound, node = heapq.heappop(nodes)
-        if -bound < (best[0][0] if len(best) == top else 1):
-            return
-        for child in tree.children[node]:
-            heapq.heappush(nodes, (-bounds[child], child))
-        if not tree.children[node]:
-            rows = tree.order[slice(*tree.spans[node])]
-            scores = impacts[rows[:, None], terms] @ weights
-            for at in np.flatnonzero(scores >= (best[0][0] if len(best) == top else 1)):
-                found = (int(scores[at]), -int(doc_ids[rows[at]]))
-                if len(best) < top:
-                    heapq.heappush(best, found)
-                else:
-                    heapq.heappushpop(best, found)
+    """Balls of up to eight smaller balls or documents each.
+
+    ``levels`` starts with the documents' impacts, one row each; every further level has
+    centre plus radius, the largest impact by term, of the nodes one level up.
+    """
+
+    def __init__(self, impacts: np.ndarray):
+        self.levels = [impacts]
+        while len(self.levels[-1]) > 1:
+            below = self.levels[-1]
+            self.levels.append(np.maximum.reduceat(below, np.arange(0, len(below), FAN)))
+
+    def bounds(self, level: int, first: int, last: int, terms: np.ndarray, weights: np.ndarray) -> list[int]:
+        """The most that documents of some nodes can score; for level 0 their scores."""
+        return (self.levels[level][first:last].take(terms, axis=1) @ weights).tolist()
+
+    def search(self, doc_ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, best: list[tuple[int, int]],
+               top: int) -> None:
+        """Add documents to ``best``, a heap of the ``top`` highest (score, -doc_id) above 0."""
+        level = len(self.levels) - 1
+        nodes = [(-bound, level, 0) for bound in self.bounds(level, 0, 1, terms, weights)]
+        while nodes:
+            bound, level, node = heapq.heappop(nodes)
+            least = best[0][0] if len(best) == top else 1
+            if -bound < least:
+                return
+            if level:
+                first = FAN * node
+                for i, score in enumerate(self.bounds(level - 1, first, first + FAN, terms, weights)):
+                    if score >= least:
+                        heapq.heappush(nodes, (-score, level - 1, first + i))
+            elif len(best) < top:
+                heapq.heappush(best, (-bound, -int(doc_ids[node])))
+            else:
+                heapq.heappushpop(best, (-bound, -int(doc_ids[node])))
 
 
 def impact_table(rows: pd.DataFrame, width: int, documents: int, all_terms: int) -> np.ndarray:
@@ -119,7 +103,7 @@ def impact_table(rows: pd.DataFrame, width: int, documents: int, all_terms: int)
     sizes = rows["terms"].map(len).to_numpy()
     counts = np.concatenate(rows["counts"].to_numpy()).astype(np.int64)
     discount = 25 + 75 * rows["n"].to_numpy(np.int64) * documents // all_terms
-    table = np.zeros((len(rows), width), dtype=np.int64)
+    table = np.zeros((len(rows), width), dtype=np.int32)  # impacts stay below a million
     table[np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows["terms"].to_numpy())] = \
         1_000_000_000 * counts // (1000 * counts + 8 * np.repeat(discount, sizes))
     return table
@@ -138,17 +122,18 @@ def _search_items(docs: DataFrame, items: list[tuple[int, bytes]], top: int) ->
         weights = np.array([n * math.floor(1000 * math.log((2 * documents + 2) / (2 * holding.get(numbers[t], 0) + 1)))
                             for t, n in counts.items()], dtype=np.int64)
         queries.append((item, terms, weights))
-    tree_rows = max(4 * LEAF_ROWS, TREE_CELLS // max(1, len(numbers)))
+    tree_rows = max(FAN, TREE_CELLS // max(1, len(numbers)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: list[list[tuple[int, int]]] = [[] for _ in queries]
         for batch in batches:
+            # Documents with few terms share balls, which can then be left out as a whole.
+            batch = batch.iloc[np.argsort(-batch["terms"].map(len).to_numpy(), kind="stable")]
             for first in range(0, len(batch), tree_rows):
                 rows = batch.iloc[first:first + tree_rows]
-                impacts, doc_ids = impact_table(rows, len(numbers), documents, all_terms), rows["doc_id"].to_numpy()
-                tree = BallTree(impacts.astype(float))
+                tree, doc_ids = BallTree(impact_table(rows, len(numbers), documents, all_terms)), rows["doc_id"].to_numpy()
                 for (_, terms, weights), found in zip(queries, best):
-                    search_tree(tree, impacts, doc_ids, terms, weights, found, top)
+                    tree.search(doc_ids, terms, weights, found, top)
         yield pd.DataFrame([(item, -doc_id, score) for (item, _, _), found in zip(queries, best)
                             for score, doc_id in found], columns=["item", "doc_id", "score"])
 

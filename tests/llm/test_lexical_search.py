@@ -3,12 +3,12 @@
 import math
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from gnssflow.llm.lexical_search import BallTree, search_texts
+from gnssflow.llm.lexical_search import FAN, BallTree, search_texts
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -66,17 +66,14 @@ def test_several_passes_find_the_same(spark, monkeypatch):
     assert search(spark, docs, items, top=4) == plain_search(docs, items, 4)
 
 
-@pytest.mark.parametrize("copies", [1, 40])
-def test_no_row_exceeds_the_bound_of_its_nodes(copies):
-    rng = np.random.default_rng(copies)
-    points = np.tile(rng.integers(0, 1_000_000, (70, 12)) * (rng.random((70, 12)) < 0.3), (copies, 1)).astype(float)
-    tree = BallTree(points)
-    for _ in range(20):
-        terms = rng.choice(12, 4, replace=False)
-        weights = rng.integers(0, 9000, 4)
-        bounds, inside = tree.bounds(terms, weights), defaultdict(list)
-        scores = points[:, terms] @ weights
-        for node, span in enumerate(tree.spans):
-            assert scores[tree.order[slice(*span)]].max() <= bounds[node]
-            inside[bool(tree.children[node])].extend(tree.order[slice(*span)])
-        assert sorted(inside[False]) == list(range(len(points)))
+@pytest.mark.parametrize("rows", [1, 8, 9, 700])
+def test_no_document_exceeds_the_bound_of_its_nodes(rows):
+    rng = np.random.default_rng(rows)
+    impacts = (rng.integers(0, 1_000_000, (rows, 12)) * (rng.random((rows, 12)) < 0.3)).astype(np.int32)
+    tree = BallTree(impacts)
+    terms, weights = rng.choice(12, 4, replace=False), rng.integers(0, 9000, 4)
+    scores = impacts[:, terms] @ weights
+    for level, nodes in enumerate(tree.levels):
+        bounds = tree.bounds(level, 0, len(nodes), terms, weights)
+        assert all(score <= bounds[i // FAN ** level] for i, score in enumerate(scores))
+    assert len(nodes) == 1
