@@ -25,7 +25,7 @@ SCALE = 1_000_000_000
 #: Added to every count, so that a term that a source lacks still has a share.
 PSEUDO_COUNT = 5
 #: Terms that a task holds before it writes their counts.
-TASK_TERMS = 300_000
+TASK_TERMS = 600_000
 #: Numbers in a table of sources by terms.
 TABLE_CELLS = 1 << 22
 
@@ -77,18 +77,19 @@ def frequent_terms(docs: DataFrame, least_documents: int,
     counts = stored(count_terms(docs).withColumn("digest", digest("lang", "term")), "term-counts")
     enough = F.sum("docs") >= least_documents
     kept = stored(counts.groupBy("digest").agg(enough.alias("kept")).where("kept").select("digest"), "kept-terms")
-    found = stored(counts.join(broadcast_up_to(kept), "digest"), "kept-counts")
-    names = stored(found.groupBy("digest").agg(F.min(F.struct("lang", "term")).alias("least"),
-                                               F.max(F.struct("lang", "term")).alias("most")), "term-names")
+    found = counts.join(broadcast_up_to(kept), "digest")
+    names = stored(found.select("digest", "term").distinct().groupBy("digest").agg(
+        F.min("term").alias("least"), F.max("term").alias("most")), "term-names")
     shared = stored(names.where("least <> most").select("digest", F.lit(True).alias("shared")), "shared-digests")
-    split = F.when(F.col("shared"), F.col("term")).otherwise("").alias("split")
-    found = found.join(broadcast_up_to(shared), "digest", "left").select("digest", split, "lang", "source", "term", "count", "docs")
-    groups = stored(found.groupBy("digest", "split", "lang", "source")
+    texts, split = names.where("least = most").select("digest", F.lit("").alias("split"), F.col("least").alias("term")), F.lit("")
+    if not shared.isEmpty():
+        found = found.join(broadcast_up_to(shared), "digest", "left")
+        split = F.when(F.col("shared"), F.col("term")).otherwise("")
+        texts = texts.union(found.where("shared").select("digest", "term", "term").distinct())
+    groups = stored(found.groupBy("digest", split.alias("split"), "lang", "source")
                     .agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")), "source-terms")
     terms = groups.groupBy("digest", "split", "lang").agg(F.sum("count").alias("lang_count"), enough.alias("kept")) \
         .where("kept").drop("kept")
-    texts = names.where("least = most").select("digest", F.lit("").alias("split"), "least.term") \
-        .union(found.where("split <> ''").select("digest", "split", F.col("split").alias("term")).distinct())
     return stored(groups.drop("docs").join(terms, ["digest", "split", "lang"]), "frequent-terms"), texts
 
 
