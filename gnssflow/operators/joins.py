@@ -12,21 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row count up to which the smaller join side is broadcast after a count check.
-BROADCAST_ROWS = 2_000_000
+# Bytes up to which the smaller join side is broadcast after they were counted.
+BROADCAST_BYTES = 128 * 1024 * 1024
 
-# Bins an interval may touch to be repeated over them; wider ones are joined by condition alone.
-MOST_BINS = 400
+# Windows are stored under time ranges of these powers of two seconds: 36 hours, 24 days, about a year, ...
+RANGE_BITS = tuple(range(17, 64, 4))
 
 
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def small_enough(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes``, with 16 bytes for each besides its text."""
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(16 * len(df.columns)).cast("long"))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a row count shows it small; else unchanged."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its size was counted and is small; else unchanged."""
+    return F.broadcast(df) if small_enough(df, max_bytes) else df
 
 
 def band_join(left: DataFrame, right: DataFrame, left_value: str, right_value: str,
@@ -60,37 +62,45 @@ def band_join(left: DataFrame, right: DataFrame, left_value: str, right_value: s
     return joined.where(condition).drop("_bin")
 
 
-def overlap_bin_join(left: DataFrame, right: DataFrame, left_lo: Column, left_hi: Column,
-                     right_lo: Column, right_hi: Column, width: int,
-                     condition: Column, broadcast_right: bool = False) -> DataFrame:
-    """Join rows whose closed intervals overlap, plus ``condition``.
+def range_bits(low: Column, high: Column) -> Column:
+    """The smallest of ``RANGE_BITS`` whose ranges are as long as the window, so that it touches two at most."""
+    length, bits = high.cast("double") - low.cast("double"), F.lit(RANGE_BITS[-1])
+    for smaller in reversed(RANGE_BITS[:-1]):
+        bits = F.when(length <= float(1 << smaller), smaller).otherwise(bits)
+    return bits
 
-    Each side is repeated over the ``width``-second bins its interval touches;
-    a pair is kept only in the first bin both touch, so it appears once.  The few
-    intervals that touch very many bins, such as those with a mistyped time, are
-    compared with the other side directly instead.
-    ``condition`` must imply the overlap.  ``broadcast_right`` broadcasts the
-    binned right side (for a side whose size was checked).
+
+def overlap_join(left: DataFrame, right: DataFrame, left_window: tuple[Column, Column],
+                 right_window: tuple[Column, Column], condition: Column,
+                 broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Join rows whose windows overlap, plus ``condition``, whatever their lengths.
+
+    A window is stored under the ranges it touches of its own size and of each larger size that windows
+    of the other side have.  Two windows meet in a range of the longer one's size, and of
+    two such ranges only the first counts, so each pair appears once.  A window may end before it starts;
+    one that lacks a time matches nothing.  ``condition`` must imply the overlap.  ``right`` is the
+    side with fewer rows; its sizes are looked up first, and it is broadcast if it has at most
+    ``broadcast_limit`` bytes.
     """
-    def binned(df: DataFrame, lo: Column, hi: Column, tag: str) -> DataFrame:
-        first = F.floor(lo / F.lit(width)).cast("long")
-        last = F.floor(hi / F.lit(width)).cast("long")
-        return (df.where(last - first < MOST_BINS)
-                .withColumn(f"_first_{tag}", first)
-                .withColumn("_bin", F.explode(F.sequence(first, last))))
-
-    def is_wide(lo: Column, hi: Column) -> Column:
-        return F.floor(F.greatest(lo, hi) / F.lit(width)) - F.floor(F.least(lo, hi) / F.lit(width)) \
-            >= MOST_BINS
-
-    known_l = left.where(left_lo.isNotNull() & left_hi.isNotNull())
-    known_r = right.where(right_lo.isNotNull() & right_hi.isNotNull())
-    wide_l, wide_r = is_wide(left_lo, left_hi), is_wide(right_lo, right_hi)
-    wide = known_l.where(wide_l).join(known_r, condition).unionByName(
-        known_l.where(~wide_l).join(known_r.where(wide_r), condition))
-    l = binned(known_l, F.least(left_lo, left_hi), F.greatest(left_lo, left_hi), "l")
-    r = binned(known_r, F.least(right_lo, right_hi), F.greatest(right_lo, right_hi), "r")
-    joined = l.join(F.broadcast(r) if broadcast_right else r, "_bin")
-    home = F.greatest(F.col("_first_l"), F.col("_first_r"))
-    return (joined.where((F.col("_bin") == home) & condition)
-            .drop("_bin", "_first_l", "_first_r").unionByName(wide))
+    def placed(df: DataFrame, window: tuple[Column, Column], tag: str) -> DataFrame:
+        low, high = F.least(*window), F.greatest(*window)
+        return df.where(window[0].isNotNull() & window[1].isNotNull()) \
+            .withColumns({f"_low_{tag}": low, f"_high_{tag}": high, f"_bits_{tag}": range_bits(low, high)})
+
+    def under_ranges(df: DataFrame, tag: str, sizes: list[int]) -> DataFrame:
+        own = F.col(f"_bits_{tag}")
+        larger = F.filter(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda bits: bits > own)
+        df = df.withColumn("_bits", F.explode(F.concat(F.array(own), larger)))
+        first, last = (F.call_function("shiftright", F.col(f"_{end}_{tag}"), F.col("_bits")) for end in ("low", "high"))
+        return df.withColumn(f"_first_{tag}", first).withColumn("_range", F.explode(F.sequence(first, last))) \
+            .drop(f"_low_{tag}", f"_high_{tag}")
+
+    l, r = placed(left, left_window, "l"), placed(right, right_window, "r")
+    sizes = sorted(row[0] for row in r.select("_bits_r").distinct().collect())
+    r = under_ranges(r, "r", list(RANGE_BITS))
+    if small_enough(r, broadcast_limit):
+        r = F.broadcast(r)
+    return under_ranges(l, "l", sizes).join(r, ["_bits", "_range"]) \
+        .where((F.col("_bits") == F.greatest("_bits_l", "_bits_r"))
+               & (F.col("_range") == F.greatest("_first_l", "_first_r")) & condition) \
+        .drop("_bits", "_range", "_bits_l", "_bits_r", "_first_l", "_first_r")

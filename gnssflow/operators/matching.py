@@ -18,13 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gnssflow.functions import drop_suffix
-from gnssflow.operators.joins import band_join, overlap_bin_join, small_enough
+from gnssflow.operators.joins import BROADCAST_BYTES, band_join, overlap_join
 from gnssflow.schemas import WORK_ITEM_COLUMNS
 
 DEFAULT_TOLERANCE_S = 3600
-DAY_S = 86400
-# Bundle rows up to which work-item matching broadcasts the bundles.
-BROADCAST_BUNDLES = 1_000_000
 # The file kind that each input path of a match refers to.
 INPUT_KINDS = {"obs_path": "obs", "nav_path": "rinex", "clk_path": "clk", "sp3_path": "sp3", "ionex_path": "ionex"}
 
@@ -87,23 +84,19 @@ def rover_pairs(catalog: DataFrame, tolerance_s: int = DEFAULT_TOLERANCE_S,
 
 
 def work_items(pairs: DataFrame, bundles: DataFrame,
-               broadcast_limit: int = BROADCAST_BUNDLES) -> DataFrame:
+               broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
     """Rover pairs whose window lies inside a bundle window (both ends inclusive).
 
-    The containment test implies the two windows, taken as intervals,
-    overlap, so the join is an equi-join on day bins of both windows with the
-    exact test as a residual: each pair meets only the bundles of its own
-    days, never all bundles.  Bundles are about one per product day, so the
-    binned bundles are broadcast after a row count check, and shuffled with
-    the pairs beyond it.
+    The containment test implies that the two windows overlap, so pairs and bundles
+    meet in the time ranges that both touch, and a pair never meets all bundles.
+    Bundles are about one per product day; up to ``broadcast_limit`` bytes they are
+    broadcast, and beyond it shuffled with the pairs.
     """
     cond = (F.col("rover_time_start") >= F.col("sat_time_start")) & \
         (F.col("rover_time_end") <= F.col("sat_time_end"))
-    b = bundles.where(F.col("sat_time_start").isNotNull() & F.col("sat_time_end").isNotNull())
-    joined = overlap_bin_join(pairs, b, F.col("rover_time_start"), F.col("rover_time_end"),
-                              F.col("sat_time_start"), F.col("sat_time_end"), DAY_S, cond,
-                              broadcast_right=small_enough(b, broadcast_limit))
-    return joined.select(*WORK_ITEM_COLUMNS)
+    return overlap_join(pairs, bundles, (F.col("rover_time_start"), F.col("rover_time_end")),
+                        (F.col("sat_time_start"), F.col("sat_time_end")), cond, broadcast_limit) \
+        .select(*WORK_ITEM_COLUMNS)
 
 
 def station_pairs(catalog: DataFrame) -> DataFrame:

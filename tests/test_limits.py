@@ -1,11 +1,13 @@
 """Cases at the edge: far-off times, many profiles, tables in folders, constant groups, repeated loads."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
-from gnssflow.operators import matching, positions, profiles
+from gnssflow.operators import joins, matching, positions, profiles
 from gnssflow.plans import results, streams
 
 
@@ -22,6 +24,27 @@ def test_far_off_window_keeps_its_pairs(spark):
     assert sorted(map(tuple, found)) == [("a", "s"), ("a", "w"), ("b", "w"), ("c", "s"), ("c", "w")]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_BYTES])
+def test_windows_of_all_lengths_meet_once(spark, broadcast_limit):
+    rng = random.Random(6)
+
+    def windows(count):
+        ends = [(rng.randint(-10 ** 9, 2 * 10 ** 9), rng.choice([0, 3600, 86400, 10 ** 7, 10 ** 9, 2 ** 61])) for _ in range(count)]
+        return [(i, low, low + rng.randint(-length, length)) for i, (low, length) in enumerate(ends)] + [(count, None, 5)]
+
+    left, right = windows(150), windows(60)
+    found = joins.overlap_join(
+        spark.createDataFrame(left, "i long, a long, b long"), spark.createDataFrame(right, "j long, c long, d long"),
+        (F.col("a"), F.col("b")), (F.col("c"), F.col("d")),
+        (F.greatest("a", "b") >= F.least("c", "d")) & (F.least("a", "b") <= F.greatest("c", "d")),
+        broadcast_limit)
+    plan = found._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert sorted((r.i, r.j) for r in found.collect()) == sorted(
+        (i, j) for i, a, b in left if a is not None for j, c, d in right if c is not None
+        if max(a, b) >= min(c, d) and min(a, b) <= max(c, d))
+
+
 def test_many_profiles(spark):
     names = profiles.profile_names(spark.range(1001).select(F.concat("id", F.lit(".conf")).alias("profile")))
     work = spark.range(2).select(*[F.col("id").cast("string").alias(c) for c in profiles.WORK_ITEM_COLUMNS])
