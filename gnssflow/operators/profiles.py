@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gnssflow.functions import basename, drop_suffix, first_option_value, format_epoch, \
     replace_option
 from gnssflow.operators.joins import broadcast_if_small
-from gnssflow.schemas import JOB_COLUMNS, WORK_ITEM_COLUMNS
+from gnssflow.schemas import WORK_ITEM_COLUMNS
 
 # Profile keys naming auxiliary files, in the order they are resolved.
 AUX_KEYS = ("file-satantfile", "file-rcvantfile", "file-dcbfile")
@@ -88,7 +88,7 @@ def bind_profiles(jobs: DataFrame, localized: DataFrame) -> DataFrame:
     bound = F.when(F.col("ionex_path").isNull(), F.col("_config")) \
         .otherwise(replace_option("_config", IONO_KEY, basename("ionex_path")))
     return (jobs.join(broadcast_if_small(texts), "profile", "left")
-            .select(*JOB_COLUMNS, bound.alias("config")))
+            .select(*jobs.columns, bound.alias("config")))
 
 
 def with_job_spec(jobs: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def jobs_per_observation(jobs: DataFrame) -> DataFrame:
     """Jobs, navigation files and product bundles each observation file fans out to."""
     return (jobs.groupBy("obs_path")
             .agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("jobs"),
-                 F.countDistinct("nav_path").alias("navs"),
+                 F.countDistinct(F.struct("nav_path")).alias("navs"),
                  F.countDistinct(F.struct("clk_path", "sp3_path", "ionex_path")).alias("bundles")))
 
 

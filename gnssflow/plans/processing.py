@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gnssflow.operators import matching, profiles as prof, runner, runs as run_reports, \
+from gnssflow.operators import balance, matching, profiles as prof, runner, runs as run_reports, \
     solutions
 from gnssflow.plans.matching import WORK_ITEMS_SQL as _WORK
+from gnssflow.schemas import JOB_COLUMNS
 from gnssflow.session import new_run_dir
 from gnssflow.sources.results import replace_results
 from gnssflow.sources.tables import read_table
@@ -98,7 +99,9 @@ def job_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every job with the archived bytes of its five inputs."""
-    return prof.attach_inputs(plan(spark, tables_dir), read_table(spark, tables_dir, "archive"))
+    path = new_run_dir(spark, "attach_inputs")
+    plan(spark, tables_dir).write.parquet(path)
+    return prof.attach_inputs(spark.read.parquet(path), read_table(spark, tables_dir, "archive"))
 
 
 def missing_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +126,14 @@ def solver_partition_plan(spark: SparkSession, tables_dir: str, executors: int =
                           prof.partition_plan(F.col("jobs"), executors).alias("partitions"))
 
 
+def balanced_solver_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every job with the solver task that runs it, longest jobs first and all tasks about equally loaded."""
+    tasks = solver_partition_plan(spark, tables_dir).first()["partitions"]
+    jobs = balance.with_predicted_seconds(plan(spark, tables_dir), read_table(spark, tables_dir, "solver_runs"))
+    order = [F.desc("predicted_seconds"), *(F.col(c) for c in JOB_COLUMNS)]
+    return balance.share_out(jobs, "predicted_seconds", tasks, order)
+
+
 def resume_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned jobs that have no successful attempt yet."""
     return run_reports.pending_jobs(plan(spark, tables_dir),
@@ -132,24 +143,25 @@ def resume_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_plan(inputs: RunInputs, solver: runner.Solver, earlier_runs: DataFrame | None = None) -> DataFrame:
     """Run ``solver`` for every planned job (not stored; see ``ProcessRun``).
 
-    Jobs that succeeded in ``earlier_runs`` are left out.
+    Jobs that succeeded in ``earlier_runs`` are left out.  The times of those runs tell how long the
+    others will take.
     """
-    jobs, localized = inputs.jobs(), inputs.localized()
-    if earlier_runs is not None:
-        jobs = run_reports.pending_jobs(jobs, earlier_runs)
+    jobs = inputs.jobs()
+    if earlier_runs is None:
+        jobs = jobs.withColumn("predicted_seconds", F.lit(1.0))
+    else:
+        jobs = balance.with_predicted_seconds(run_reports.pending_jobs(jobs, earlier_runs), earlier_runs)
+    return run_bound_jobs(inputs, jobs, solver)
+
+
+def run_bound_jobs(inputs: RunInputs, jobs: DataFrame, solver: runner.Solver) -> DataFrame:
+    """Run ``solver`` for ``jobs`` with their ``predicted_seconds``."""
+    localized = inputs.localized()
     items = runner.jobs_by_work_item(prof.bind_profiles(jobs, localized))
     resources = {r["profile"]: r["resources"] for r in localized.select("profile", "resources").collect()}
     return runner.run_jobs(items, inputs.archive, solver, resources)
 
 
-def output_lines(runs: DataFrame) -> DataFrame:
-    """Numbered lines of the solver output that ``runs`` hold."""
-    lines = F.split(F.regexp_replace("output", "\n$", ""), "\n")
-    return (runs.where(F.col("output").isNotNull())
-            .select("run_id", "name", "profile", F.posexplode(lines).alias("pos", "line"))
-            .select("run_id", "name", "profile", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
-
-
 class ProcessRun:
     """One processing run: solver attempts, output lines, positions, failures and statistics.
 
@@ -175,7 +187,7 @@ class ProcessRun:
             .withColumn("run_id", F.monotonically_increasing_id() + F.lit(next_id)) \
             .write.parquet(f"{self.run_dir}/runs/session={uuid.uuid4().hex}")
         self.runs = stored.parquet(f"{self.run_dir}/runs").drop("session")
-        self.lines = output_lines(self.runs)
+        self.lines = runner.output_lines(self.runs)
         table = results_table or f"results_{self.run_dir.rsplit('-', 1)[-1]}"
         self.results = replace_results(spark, solutions.positions(self.lines, self.runs),
                                        f"{self.run_dir}/results", table)
@@ -200,7 +212,7 @@ FROM ({_WORK}) w, (SELECT DISTINCT profile FROM profiles WHERE suffix(profile, '
 """
 
 JOBS_PER_OBSERVATION_SQL = f"""
-SELECT obs_path, min(name) AS name, count(*) AS jobs, count(DISTINCT nav_path) AS navs,
+SELECT obs_path, min(name) AS name, count(*) AS jobs, count(DISTINCT [nav_path]) AS navs,
        count(DISTINCT (clk_path, sp3_path, ionex_path)) AS bundles
 FROM ({PLAN_JOBS_SQL}) j GROUP BY obs_path
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import tables
 from gnssflow.operators import joins, matching, positions, profiles
 from gnssflow.plans import results, streams
+from gnssflow.schemas import JOB_COLUMNS
 
 
 def test_far_off_window_keeps_its_pairs(spark):
@@ -69,8 +70,8 @@ def test_two_loads_leave_one_results_table(spark):
 
 
 def test_job_without_map_keeps_its_profile(spark):
-    job = {c: "x" for c in profiles.JOB_COLUMNS} | {"profile": "SPP.conf", "ionex_path": None}
-    jobs = spark.createDataFrame([job], ", ".join(f"{c} string" for c in profiles.JOB_COLUMNS))
+    job = {c: "x" for c in JOB_COLUMNS} | {"profile": "SPP.conf", "ionex_path": None}
+    jobs = spark.createDataFrame([job], ", ".join(f"{c} string" for c in JOB_COLUMNS))
     texts = spark.createDataFrame([("SPP.conf", "pos1-posmode =single")], "profile string, config string")
     assert profiles.bind_profiles(jobs, texts).first()["config"] == "pos1-posmode =single"
 

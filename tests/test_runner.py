@@ -9,8 +9,8 @@ from dataclasses import replace
 from conftest import tables
 from pyspark.sql import functions as F
 
-from gnssflow.operators import profiles as prof
-from gnssflow.operators.runner import CommandSolver, deal_jobs, jobs_by_work_item
+from gnssflow.operators import balance, profiles as prof
+from gnssflow.operators.runner import CommandSolver
 from gnssflow.plans import processing
 from gnssflow.plans.ingest import IngestRun
 
@@ -91,10 +91,55 @@ def test_a_missing_auxiliary_file_fails_its_jobs(spark, scratch_dir):
     assert "/opt/gnss/aux/ant_2026a.atx" in runs.first().log
 
 
-def test_jobs_are_dealt_in_small_tasks_of_one_bundle(spark):
-    inputs = processing.stored_inputs(spark, tables("sf0.01"))
-    items = jobs_by_work_item(prof.bind_profiles(inputs.jobs(), inputs.localized()))
-    tasks = deal_jobs(items).groupBy("task").agg(
-        F.sum(F.size("jobs")).alias("jobs"), F.countDistinct("clk_path", "sp3_path", "ionex_path").alias("bundles"))
-    assert tasks.where("bundles > 1 or jobs > 60").count() == 0
-    assert tasks.agg(F.sum("jobs")).first()[0] == inputs.jobs().count()
+def test_two_runs_use_their_own_file_of_one_name(spark, scratch_dir):
+    # A made-up solver that fails unless the antenna file holds the word that its profile names.
+    path = os.path.join(scratch_dir, "word_solver.sh")
+    with open(path, "w") as fh:
+        fh.write("""#!/bin/sh
+word=$(sed -n 's/^# word //p' "$2"); grep -q "$word" ant.atx || exit 9
+printf '%% made up\\n' > "$8"
+""")
+    os.chmod(path, os.stat(path).st_mode | stat.S_IEXEC)
+    stored = processing.stored_inputs(spark, tables("sf0.001"))
+
+    def run(*words):
+        profiles = []
+        for word in words:
+            os.makedirs(f"{scratch_dir}/{word}", exist_ok=True)
+            with open(f"{scratch_dir}/{word}/ant.atx", "w") as fh:
+                fh.write(word)
+            profiles.append((f"{word}.conf", f"# word {word}\nfile-satantfile={scratch_dir}/{word}/ant.atx\n"))
+        files = spark.createDataFrame([(f"{scratch_dir}/{word}/ant.atx", 1) for word in words], "path string, length long")
+        inputs = replace(stored, profiles=spark.createDataFrame(profiles, "profile string, config string"), aux_files=files)
+        return {r.status for r in processing.run_plan(inputs, CommandSolver(path)).where("status <> 'missing_input'").collect()}
+
+    assert run("old") == run("new") == run("old") == run("old", "new") == {"ok"}
+
+
+def test_tasks_are_equally_loaded(spark):
+    folder = tables("sf0.01")
+    loads = processing.balanced_solver_plan(spark, folder).groupBy("task").agg(
+        F.sum("predicted_seconds").alias("seconds"), F.max("predicted_seconds").alias("longest"), F.count("*").alias("jobs")).collect()
+    tasks = processing.solver_partition_plan(spark, folder).first().partitions
+    assert {r.task for r in loads} <= set(range(tasks))
+    assert sum(r.jobs for r in loads) == processing.plan(spark, folder).count()
+    most = sum(r.seconds for r in loads) / tasks + max(r.longest for r in loads)
+    assert all(r.seconds <= most + 1e-3 for r in loads)
+
+
+def test_predicted_seconds(spark):
+    runs = spark.createDataFrame(
+        [("a", "P", 4.0, 0), ("a", "P", 8.0, 0), ("b", "P", 9.0, 0), ("a", "S", 50.0, 1), ("a", "S", None, None), ("c", "Q", 3.0, 0)],
+        "name string, profile string, seconds double, exit_code int")
+    jobs = spark.createDataFrame([("a", "P"), ("z", "P"), ("a", "S"), (None, "Q"), ("a", "P")], "name string, profile string")
+    found = sorted(((r.name or "", r.profile, r.predicted_seconds) for r in balance.with_predicted_seconds(jobs, runs).collect()))
+    assert found == [("", "Q", 3.0), ("a", "P", 6.0), ("a", "P", 6.0), ("a", "S", 6.0), ("z", "P", 7.0)]
+    assert {r.predicted_seconds for r in balance.with_predicted_seconds(jobs, runs.limit(0)).collect()} == {1.0}
+
+
+def test_neighbours_share_tasks(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 10).alias("files"), F.lit(2.5).alias("seconds"))
+    shared = balance.share_out(rows, "seconds", 40, [F.col("files"), F.col("id")])
+    tasks = shared.groupBy("task").agg(F.count("*").alias("rows"), F.countDistinct("files").alias("kinds")).collect()
+    assert len(tasks) == 40 and all(r.rows == 25 and r.kinds == 1 for r in tasks)
+    assert balance.share_out(rows.limit(0), "seconds", 3, [F.col("id")]).collect() == []
