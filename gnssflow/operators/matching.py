@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gnssflow.functions import drop_suffix
+from gnssflow.functions import drop_suffix, utc_day
 from gnssflow.operators.joins import BROADCAST_BYTES, band_join, overlap_join
 from gnssflow.schemas import WORK_ITEM_COLUMNS
 
 DEFAULT_TOLERANCE_S = 3600
+DAY_S = 86400
 # The file kind that each input path of a match refers to.
 INPUT_KINDS = {"obs_path": "obs", "nav_path": "rinex", "clk_path": "clk", "sp3_path": "sp3", "ionex_path": "ionex"}
 
@@ -165,3 +166,20 @@ def unmatched_observations(catalog: DataFrame) -> DataFrame:
             .select("name", "path", "time_start", "time_end",
                     F.when(F.col("paired"), F.lit("no_bundle")).otherwise(F.lit("no_nav"))
                     .alias("reason")))
+
+
+def products_to_fetch(catalog: DataFrame) -> DataFrame:
+    """Per day with unmatched observation files, the kinds of supporting files that the catalog lacks.
+
+    A file serves a day if it starts at midnight; a navigation file must also end within an hour of
+    the next midnight, and an ionosphere file not before it.  ``waiting`` counts the day's unmatched files.
+    """
+    kinds, start, end = [k for k in INPUT_KINDS.values() if k != "obs"], F.col("time_start"), F.col("time_end")
+    whole_day = F.when(F.col("type") == "ionex", end >= start + DAY_S) \
+        .when(F.col("type") == "rinex", F.abs(end - start - DAY_S) < DEFAULT_TOLERANCE_S).otherwise(True)
+    there = catalog.where(F.col("type").isin(kinds) & (F.pmod(start, F.lit(DAY_S)) == 0) & whole_day) \
+        .select(utc_day("time_start").alias("day"), F.col("type").alias("kind")).distinct()
+    return unmatched_observations(catalog).groupBy(utc_day("time_start").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("waiting")) \
+        .select("day", F.explode(F.array(*map(F.lit, kinds))).alias("kind"), "waiting") \
+        .join(there, ["day", "kind"], "left_anti")

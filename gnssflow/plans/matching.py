@@ -54,6 +54,11 @@ def unmatched_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.unmatched_observations(_catalog(spark, tables_dir))
 
 
+def products_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supporting files to obtain, by day, so that waiting observation files can be processed."""
+    return matching.products_to_fetch(_catalog(spark, tables_dir))
+
+
 def product_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: precise products present and bundles formed."""
     catalog = _catalog(spark, tables_dir)
@@ -127,3 +132,16 @@ b AS (SELECT (DATE '1970-01-01' + CAST(floor(sat_time_start / 86400) AS INTEGER)
 SELECT d.day, has_clk, has_sp3, has_ionex, CAST(coalesce(b.bundles, 0) AS BIGINT) AS bundles
 FROM d LEFT JOIN b ON d.day = b.day
 """
+
+PRODUCTS_TO_FETCH_SQL = f"""
+WITH waiting AS (
+  SELECT CAST(make_timestamp(time_start * 1000000) AS DATE) AS day, count(*) AS waiting
+  FROM ({UNMATCHED_OBSERVATIONS_SQL}) u GROUP BY 1)
+SELECT day, kind, waiting
+FROM waiting, (SELECT unnest(['rinex', 'clk', 'sp3', 'ionex']) AS kind) k
+WHERE NOT EXISTS (
+  SELECT 1 FROM gnss_files g
+  WHERE g.type = kind AND g.time_start = epoch(day)
+    AND (kind <> 'ionex' OR g.time_end >= g.time_start + 86400)
+    AND (kind <> 'rinex' OR abs(g.time_end - g.time_start - 86400) < 3600))
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gnssflow.operators import positions as pos, runs as run_reports, solutions
+from gnssflow.plans.processing import PLAN_JOBS_SQL, stored_inputs
 from gnssflow.session import new_run_dir
 from gnssflow.sources.results import replace_results
 from gnssflow.sources.tables import read_table
@@ -47,6 +48,28 @@ def load_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_results(spark, solutions.positions(lines, runs), f"{run}/results")
 
 
+def reconcile_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the results table with each planned job's latest successful output.
+
+    The successful attempts that are left out are listed beside it.  Returns the positions with
+    the attempt and line they come from.
+    """
+    run, runs = new_run_dir(spark, "reconcile_results"), _runs(spark, tables_dir)
+    run_reports.latest_successes(stored_inputs(spark, tables_dir).jobs(), runs).write.parquet(f"{run}/counting")
+    counting = spark.read.parquet(f"{run}/counting")
+    runs.where(F.col("exit_code") == 0).join(counting, "run_id", "left_anti").write.parquet(f"{run}/left_out")
+    solutions.parse_positions(_lines(spark, tables_dir).join(counting, "run_id", "left_semi")) \
+        .write.parquet(f"{run}/positions")
+    positions = spark.read.parquet(f"{run}/positions")
+    replace_results(spark, positions, f"{run}/results")
+    return positions
+
+
+def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Causes of failed and stopped attempts, and how many jobs they still hold up."""
+    return run_reports.failure_causes(_runs(spark, tables_dir))
+
+
 def invalid_solution_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output lines of successful attempts that could not become positions."""
     return solutions.invalid_lines(_lines(spark, tables_dir), _runs(spark, tables_dir))
@@ -307,3 +330,14 @@ def _stage_counts_sql() -> str:
 
 
 STAGE_COUNTS_SQL = _stage_counts_sql()
+
+RECONCILE_RESULTS_SQL = f"""
+WITH jobs AS (SELECT DISTINCT * FROM ({PLAN_JOBS_SQL}) j),
+counting AS (
+  SELECT run_id FROM (
+    SELECT r.run_id, row_number() OVER (
+             PARTITION BY {", ".join("r." + c for c in run_reports.JOB_KEY)} ORDER BY r.started DESC, r.run_id DESC) AS place
+    FROM solver_runs r JOIN jobs j ON {" AND ".join(f"r.{c} = j.{c}" for c in run_reports.JOB_KEY)}
+    WHERE r.exit_code = 0) x WHERE place = 1)
+SELECT p.* FROM ({PARSE_POSITIONS_SQL}) p JOIN counting USING (run_id)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from gnssflow.operators.solutions import parse_positions
-from gnssflow.sources.catalog import read_delimited_catalog
+from gnssflow.sources.catalog import CatalogTable, import_delimited_catalog, read_delimited_catalog
 from gnssflow.sources.files import read_profile_files, read_solution_files
 
 
@@ -34,9 +34,25 @@ def test_solution_files_become_positions(spark, scratch_dir):
         [("aaaa0010_PPP.conf", 1772409601, 3.25, 9.0)]
 
 
-def test_delimited_catalog(spark, scratch_dir):
-    # Made-up catalog rows.
-    with open(os.path.join(scratch_dir, "000000_0"), "w") as fh:
-        fh.write('aaaa0010.26o,obs,/tmp/gnss/a "b".26o,10,20\nx.clk,clk,\\N,\\N,30\n')
-    got = sorted(tuple(r) for r in read_delimited_catalog(spark, scratch_dir).collect())
-    assert got == [("aaaa0010.26o", "obs", '/tmp/gnss/a "b".26o', 10, 20), ("x.clk", "clk", None, None, 30)]
+def test_delimited_catalog_keeps_every_line(spark, scratch_dir):
+    # Made-up catalog lines, with the row and the report that each should give.
+    cases = [('aaaa0010.26o,obs,/tmp/gnss/a "b".26o,10,20', ("aaaa0010.26o", "obs", '/tmp/gnss/a "b".26o', 10, 20), None),
+             ("x.clk,clk,\\N,\\N,-30", ("x.clk", "clk", None, None, -30), None),
+             ("", ("", None, None, None, None), "field_count"),
+             (" a ,,\\n,+1,1.0", (" a ", "", "\\n", None, None), "bad_time"),
+             ("a,b,c,9223372036854775808,-9223372036854775808", ("a", "b", "c", None, -2 ** 63), "bad_time"),
+             ("a,b,c, 1,2", ("a", "b", "c", None, 2), "bad_time"), ("a,b,c,1,", ("a", "b", "c", 1, None), "bad_time"),
+             ("name,obs,p,1,2,3,4", ("name", "obs", "p", 1, 2), "field_count"), ("é,b", ("é", "b", None, None, None), "field_count"),
+             ("é,b", ("é", "b", None, None, None), "field_count")]
+    ends = ["\n", "\r\n", "\r"]
+    os.makedirs(f"{scratch_dir}/text")
+    with open(f"{scratch_dir}/text/000000_0", "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(line + ends[i % 3] for i, (line, _, _) in enumerate(cases)))
+    rows = sorted((row for _, row, _ in cases), key=repr)
+    assert sorted((tuple(r) for r in read_delimited_catalog(spark, f"{scratch_dir}/text").collect()), key=repr) == rows
+
+    table = CatalogTable.create(spark, f"{scratch_dir}/catalog")
+    import_delimited_catalog(spark, f"{scratch_dir}/text", table, f"{scratch_dir}/reports")
+    assert sorted((tuple(r) for r in table.read().collect()), key=repr) == rows
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/reports").collect())) == \
+        sorted((line, reason) for line, _, reason in cases if reason)
