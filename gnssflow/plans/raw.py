@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gnssflow.operators import classify, raw_checks
+from gnssflow.operators import classify, daily_files, raw_checks
+from gnssflow.session import new_run_dir
 from gnssflow.sources import formats
 from gnssflow.sources.raw_files import decompress_files, list_raw_files as _list
 from gnssflow.sources.tables import read_table
@@ -54,6 +55,17 @@ def ionex_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return formats.ionex_epochs(_texts(spark, tables_dir))
 
 
+def daily_observation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join each station's observation files by UTC day, and store them as raw files for the next ingest."""
+    run = new_run_dir(spark, "daily-files")
+    decompress_files(_raw(spark, tables_dir)).write.parquet(f"{run}/files")
+    joined = daily_files.daily_observation_files(formats.as_text(spark.read.parquet(f"{run}/files")))
+    joined.write.parquet(f"{run}/joined")
+    joined = spark.read.parquet(f"{run}/joined")
+    daily_files.as_raw_files(joined, f"{run}/landing").write.parquet(f"{run}/raw_files.parquet")
+    return joined.drop("layout")
+
+
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.classify_and_span(decompress_files(_raw(spark, tables_dir)))
 

@@ -114,16 +114,16 @@ def _numbers(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"[0-9]+(?:\.[0-9]+)?"), F.lit(0))
 
 
-def _obs_records(lines: DataFrame) -> DataFrame:
+def _obs_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     line = F.col("line")
     v3 = F.substring(line, 1, 1) == ">"
     records = (lines.where((F.col("line_no") > F.col("header_end"))
                            & (line.rlike(_OBS_V2) | line.rlike(_OBS_V3)))
-               .select("path", "name", "line_no", v3.alias("v3"), _numbers(line).alias("n")))
+               .select("path", "name", *keep, "line_no", v3.alias("v3"), _numbers(line).alias("n")))
     n = F.col("n")
     year = F.when(F.col("v3"), F.get(n, 0)).otherwise(_full_year(F.get(n, 0)))
     return _with_epoch(records.where(~F.get(n, 6).isin("2", "3", "4", "5")),
-                       year, F.get(n, 1), F.get(n, 2), F.get(n, 3), F.get(n, 4), F.get(n, 5))
+                       year, F.get(n, 1), F.get(n, 2), F.get(n, 3), F.get(n, 4), F.get(n, 5), keep=keep)
 
 
 def obs_epochs(texts: DataFrame) -> DataFrame:
@@ -135,6 +135,35 @@ def obs_epochs(texts: DataFrame) -> DataFrame:
     return _obs_records(_lines(texts.where(format_of() == "obs")))
 
 
+def obs_headers(texts: DataFrame) -> DataFrame:
+    """Header lines of RINEX observation files, through 'END OF HEADER': path, name, header."""
+    files = texts.where(format_of() == "obs").select(
+        "path", "name", _header_end_line(F.col("text")).alias("end"), F.split("text", _LINE_BREAK).alias("lines"))
+    return files.where("end > 0").select("path", "name", F.slice("lines", F.lit(1), F.col("end")).alias("header"))
+
+
+def obs_records(texts: DataFrame) -> DataFrame:
+    """Epoch records of RINEX observation files with all their lines.
+
+    Returns path, name, line_no and epoch as ``obs_epochs`` does, ``fraction`` (of the second) and
+    ``lines``: the epoch line and those up to the next record.
+    """
+    text = F.regexp_replace("text", r"\r?\n\z", "")
+    files = texts.where(format_of() == "obs").select(
+        "path", "name", _header_end_line(F.col("text")).alias("header_end"), F.split(text, _LINE_BREAK).alias("all"))
+    # Records of events start here too, so that their lines don't go to the epoch before.
+    starts = F.filter(F.sequence(F.lit(1), F.size("all")), lambda i: (i > F.col("header_end")) & (
+        F.get("all", i - 1).rlike(_OBS_V2) | F.get("all", i - 1).rlike(_OBS_V3)))
+    files = evaluate_once(files, ["path", "name", "header_end", "all"], [starts.alias("starts")])
+    following = F.coalesce(F.get("starts", F.col("at") + 1), F.size("all") + 1)
+    records = files.select("*", F.posexplode("starts").alias("at", "line_no")) \
+        .select("path", "name", "header_end", "line_no", F.slice("all", F.col("line_no"), following - F.col("line_no")).alias("lines")) \
+        .withColumn("line", F.get("lines", F.lit(0)))
+    second = F.get(_numbers(F.get("lines", F.lit(0))), 5)
+    return _obs_records(records, keep=("lines",)).select(
+        "path", "name", "line_no", "epoch", (second.try_cast("decimal(30,20)") % 1).alias("fraction"), "lines")
+
+
 def line_epochs(texts: DataFrame) -> DataFrame:
     """Records of the one-line formats (observation, clock, orbit) in one pass.
 
@@ -151,11 +180,11 @@ def line_epochs(texts: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _with_epoch(records: DataFrame, *fields: Column) -> DataFrame:
-    """``path, name, line_no, epoch`` from calendar field expressions over ``records``."""
+def _with_epoch(records: DataFrame, *fields: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``path, name, line_no, epoch`` (and ``keep``) from calendar field expressions over ``records``."""
     with_fields = evaluate_once(records.withColumn("line_no", F.col("line_no").cast("int")),
-                                ["path", "name", "line_no"], time_fields(*fields))
-    return (evaluate_once(with_fields, ["path", "name", "line_no"],
+                                ["path", "name", *keep, "line_no"], time_fields(*fields))
+    return (evaluate_once(with_fields, ["path", "name", *keep, "line_no"],
                           [epoch_of_fields().alias("epoch")])
             .where(F.col("epoch").isNotNull()))
 
