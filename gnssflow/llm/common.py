@@ -13,15 +13,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` once to a fresh folder of the shared work folder and read it back.
 
     Cuts the lineage like a checkpoint, survives lost executors, and keeps the
     columns compressed and prunable.  The files stay until the work folder is
-    cleaned, since results are computed lazily from them.
+    cleaned, since results are computed lazily from them.  ``options`` go to the writer.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -74,7 +74,9 @@ def frequent_terms(docs: DataFrame, least_documents: int,
     Returns (digest, split, lang, source, count, lang_count) and (digest, split, term).
     ``split`` is the term itself where different ones share a digest, else empty.
     """
-    counts = stored(count_terms(docs).withColumn("digest", digest("lang", "term")), "term-counts")
+    # Hardly any value repeats in these columns, so a dictionary would only cost time.
+    plain = {f"parquet.enable.dictionary#{column}": "false" for column in ("digest", "term")}
+    counts = stored(count_terms(docs).withColumn("digest", digest("lang", "term")), "term-counts", **plain)
     enough = F.sum("docs") >= least_documents
     kept = stored(counts.groupBy("digest").agg(enough.alias("kept")).where("kept").select("digest"), "kept-terms")
     found = counts.join(broadcast_up_to(kept), "digest")

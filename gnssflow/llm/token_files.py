@@ -87,14 +87,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = decode_block(row.ids).tobytes()
                 ends = np.cumsum(row.lengths)
                 begins = ends - row.lengths
-                yield pd.DataFrame({
-                    "part": row.part, "block": row.block,
-                    "doc_id": pd.array(row.doc_ids, dtype="Int64"), "in_block": begins,
-                    "ids": [ids[4 * a:4 * b] for a, b in zip(begins, ends)]})
-
-    return blocks.mapInPandas(decode, "part int, block int, doc_id long, in_block long, ids binary") \
-        .join(starts, ["part", "block"]) \
-        .select("doc_id", (F.col("block_start") + F.col("in_block")).alias("start"), "ids")
+                yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, dtype="Int64"), "start": row.block_start + begins,
+                                    "ids": [ids[4 * a:4 * b] for a, b in zip(begins, ends)]})
+
+    # The starts are joined to the compressed blocks, so decoded ids stay where they are.
+    return blocks.join(starts, ["part", "block"]).mapInPandas(decode, "doc_id long, start long, ids binary")
 
 
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

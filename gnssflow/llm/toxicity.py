@@ -76,7 +76,7 @@ class Matcher(dict):
     reached and then shared by all words.  Recent words are remembered.
     """
 
-    def __init__(self, lexicon: Lexicon, limit: int = 400_000):
+    def __init__(self, lexicon: Lexicon, limit: int = 100_000):
         super().__init__()
         self.lexicon, self.limit = lexicon, limit
         self.states: list[frozenset] = []

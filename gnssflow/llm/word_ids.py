@@ -45,7 +45,7 @@ class WordIds(dict):
     stays bounded while frequent words survive.
     """
 
-    def __init__(self, tokenizer_path: str, limit: int = 400_000):
+    def __init__(self, tokenizer_path: str, limit: int = 150_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
