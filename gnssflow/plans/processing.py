@@ -147,15 +147,13 @@ def run_plan(inputs: RunInputs, solver: runner.Solver, earlier_runs: DataFrame |
     others will take.
     """
     jobs = inputs.jobs()
-    if earlier_runs is None:
-        jobs = jobs.withColumn("predicted_seconds", F.lit(1.0))
-    else:
+    if earlier_runs is not None:
         jobs = balance.with_predicted_seconds(run_reports.pending_jobs(jobs, earlier_runs), earlier_runs)
     return run_bound_jobs(inputs, jobs, solver)
 
 
 def run_bound_jobs(inputs: RunInputs, jobs: DataFrame, solver: runner.Solver) -> DataFrame:
-    """Run ``solver`` for ``jobs`` with their ``predicted_seconds``."""
+    """Run ``solver`` for ``jobs``, which may have ``predicted_seconds``."""
     localized = inputs.localized()
     items = runner.jobs_by_work_item(prof.bind_profiles(jobs, localized))
     resources = {r["profile"]: r["resources"] for r in localized.select("profile", "resources").collect()}
