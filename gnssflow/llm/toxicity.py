@@ -26,8 +26,6 @@ from gnssflow.llm.common import broadcast_up_to, read_table, stored
 
 #: Documents from which labels are learned: the bound of the training sample.
 TRAINING_DOCUMENTS = 20_000
-#: Most words and stems taken from the training sample, most frequent first.
-CANDIDATE_STEMS = 20_000
 #: Groups of word hashes by which copies are recognised, and hashes in each.
 BANDS, BAND_HASHES = 4, 6
 SHORTEST_STEM, FUZZY_LENGTH, WINDOW = 4, 5, 8
@@ -35,7 +33,9 @@ SHORTEST_STEM, FUZZY_LENGTH, WINDOW = 4, 5, 8
 #: far its evidence must exceed what chance gives the best of all words (as a logarithm).
 LEAST_PRECISION, LEAST_EVIDENCE = 0.95, 5.0
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-QUOTED = re.compile(r"\"[^\"\n]{1,300}\"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]")
+#: Quotation marks with those that end them; a line break ends all quotations.
+QUOTES = {'"': '"', "“": "”", "«": "»", "„": "“”"}
+MARKS = re.compile(r"[\"“”«»„\n]")
 #: Score of texts without a match, as a logarithm of odds.  It isn't trained: many clean texts without a
 #: match would lower it, and with it the scores of texts that have one, about which they say nothing.
 BIAS = -3.0
@@ -48,6 +48,23 @@ def words_of(text: str) -> list[str]:
     return [word for part in text.lower().split() if (word := EDGES.sub("", part))]
 
 
+def quoted_words(text: str) -> set[int]:
+    """Numbers of the words that stand in quotation marks, in one pass over the text."""
+    quotes, opened, closing = [], 0, ""
+    for mark in MARKS.finditer(text):
+        if mark[0] == "\n":
+            closing = ""
+        elif closing and mark[0] in closing:
+            quotes.append((opened, mark.start()))
+            closing = ""
+        elif not closing and mark[0] in QUOTES:
+            opened, closing = mark.start(), QUOTES[mark[0]]
+    if not quotes:
+        return set()
+    starts = [word.start() for word in re.finditer(r"\S+", text)]
+    return {i for start, end in quotes for i in range(bisect_right(starts, start) - 1, bisect_right(starts, end))}
+
+
 @dataclass
 class Lexicon:
     """Entries mapped to whether they stand for any word they begin, and words to leave alone."""
@@ -139,10 +156,7 @@ class Matcher(dict):
         if not hits:
             return 0.0, 0.0, 0.0
         # Positions by word number, since lower-casing may change lengths.
-        quoted = set()
-        for mark in QUOTED.finditer(text):
-            first = len(text[:mark.start()].split())
-            quoted.update(range(first, first + len(mark[0].split())))
+        quoted = quoted_words(text)
         sums = [0.0, 0.0, 0.0]
         for i in hits:
             near = bisect_right(hits, i + WINDOW) - bisect_right(hits, i - WINDOW - 1) - 1
@@ -214,8 +228,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .join(F.broadcast(sample), "doc_id") \
         .select("text", "toxic", _likeness("text").alias("likeness")) \
         .select("text", "toxic", *(F.get("likeness", F.lit(i)).alias(f"likeness_{i}") for i in range(BANDS)))
-    for i in range(BANDS):
-        training = training.dropDuplicates([f"likeness_{i}", "toxic"])
+    for i in range(BANDS):  # of copies, a hash of the text decides which one stays
+        training = training.groupBy(f"likeness_{i}", "toxic") \
+            .agg(F.min_by(F.struct(*[c for c in training.columns if c not in (f"likeness_{i}", "toxic")]),
+                          F.struct(F.xxhash64("text"), "text")).alias("first")).select("first.*", "toxic")
     training = stored(training.select("text", "toxic"), "training-documents")
     totals = dict(training.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -246,25 +262,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .groupBy(F.expr("left(word, n)").alias("stem")) \
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
              F.sum(F.when(F.length("word") == F.col("n"), F.col("toxic")).otherwise(0)).alias("whole")) \
-        .where((F.col("toxic") > 0) & precise & convincing) \
-        .orderBy(F.desc("toxic"), "stem").limit(CANDIDATE_STEMS).collect()
+        .where((F.col("toxic") > 0) & precise & convincing).orderBy("stem").collect()
     entries = choose_entries({r.stem: (r.toxic, r.whole, True) for r in stems}) if clean else {}
     lexicon = Lexicon(entries)
 
     def misspelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(lexicon)
         for batch in batches:
-            found = Counter(word for text in batch["text"] for word in set(words_of(text or ""))
-                            if matcher[word] == 2)
-            yield pd.DataFrame(list(found.items()), columns=["word", "n"])
+            found = {word for text in batch["text"] for word in set(words_of(text or "")) if matcher[word] == 2}
+            yield pd.DataFrame({"word": sorted(found)}, dtype="object")
 
-    # Words of clean texts are no misspellings; all labelled texts count here, not just the sample.
+    # Words of clean texts are no misspellings; all labelled texts count here, not just the sample.  However
+    # many texts there are, only so many words lie within one edit of the lexicon.
     clean_ids = stored(labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                        .where("toxic = 0").select("doc_id"), "clean-labels")
     known = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
-        .join(broadcast_up_to(clean_ids), "doc_id").select("text").mapInPandas(misspelled, "word string, n long") \
-        .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CANDIDATE_STEMS).collect() \
-        if entries else []
+        .join(broadcast_up_to(clean_ids), "doc_id").select("text").mapInPandas(misspelled, "word string") \
+        .distinct().collect() if entries else []
     lexicon = Lexicon(entries, frozenset(r.word for r in known))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
