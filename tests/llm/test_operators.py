@@ -1,6 +1,7 @@
 """Operators on small tables with nulls, empty and repeated texts, and clashing columns."""
 
 import random
+import time
 import zlib
 
 import pytest
@@ -160,6 +161,42 @@ def test_main_text_of_hosts_with_few_pages(spark):
     assert found[9] == "Home\nAbout us\nStory"
 
 
+def test_article_inside_forms_and_marked_elements():
+    # Made-up pages; each maps to the blocks of its article.
+    pages = {
+        "<body><form><h1>Title</h1><p>The whole page is a form.</p></form>": ["Title", "The whole page is a form."],
+        "<p>A story of some length.</p><form>Name <input></form>": ["A story of some length."],
+        '<p>Text of a story</p><div><span class="ad"><span>x</span> Buy now</span></div>': ["Text of a story"],
+        '<p>We read <a class="related">the report</a> today</p>': ["We read the report today"],
+        '<p>We read <a class="related">the report</a></p>': ["We read the report"],
+        '<p>The story ends. <a class="share">Send</a></p>': ["The story ends."],
+        '<p>One. <a class="share">Send<p>Two is open': ["One.", "Two is open"],
+        '<div>A story that is long</div><span class="promo"><div>Buy</div></span><p>End': ["A story that is long", "End"],
+        "<p>Text<!-- a > b": ["Text"], "a > b <!-- c": ["a > b"], "1 < 2 <b": ["1 < 2 <b"],
+    }
+    for page, blocks in pages.items():
+        assert [text for _, text in main_text.read_page(page)[0]] == blocks, page
+
+
+def test_deep_and_broken_pages_take_time_in_proportion(spark):
+    deep = "<div>" * 600 + "Story {}" + "</div>" * 600 + "<p>Menu of the site"
+    found = main_text.extract_main_text(spark.createDataFrame(
+        [(i, "http://deep.example/", deep.format(i)) for i in range(12)], "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {f"Story {i}" for i in range(12)}
+    for broken in ("<a ", "<div>", '<i class="ad">', "<article>x", '<div class="ad">x', "<p>x<form>", "</div>", "<!", '<b "'):
+        started = time.process_time()
+        main_text.read_page(broken * 100_000)
+        assert time.process_time() - started < 10, broken
+
+
+def test_template_text_counts_at_its_node_only(spark):
+    page = "<ul><li>Home</ul><section><h2>{}</h2><p>Story {}</section>"
+    pages = [(i, "http://h.example/", page.format("Home" if i == 5 else f"Title {i}", i)) for i in range(12)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[5] == "Home\nStory 5" and found[6] == "Title 6\nStory 6"
+
+
 def test_toxicity(spark, empty):
     # Made-up insults; every fourth document is toxic.
     texts = [(i, " ".join(f"plain{(i * 31 + j * 97) % 4001}" for j in range(20)) + " you grobian" * (i % 4 == 0))
@@ -172,6 +209,18 @@ def test_toxicity(spark, empty):
     assert toxicity.fit_toxicity(empty, labels.limit(0)).lexicon.entries == {}
 
 
+def test_quoted_words():
+    # Made-up sentences; words in quotation marks are written in capitals.
+    for text in ('he said "A B" c', 'a ("B C") d', "„A B“ c “D” e", "«A» b", 'open " a b\nc "D"', "“ a b", "x",
+                 'w "' + "A " * 5000 + 'B" c'):
+        words = text.split()
+        inside = {i for i, word in enumerate(words) if word.strip("\"“”„«»()").isupper()}
+        assert {i for i in toxicity.quoted_words(text) if words[i].strip('"“”')} == inside, text[:40]
+    started = time.process_time()
+    toxicity.quoted_words('say "word" or “ ' * 100_000)
+    assert time.process_time() - started < 5
+
+
 def test_one_misspelled_term_makes_a_text_toxic(spark):
     # Made-up insults; toxic texts are few and repeat them.
     texts = [(i, " ".join(f"plain{(i * 31 + j * 97) % 4001}" for j in range(20)) + " grobian" * 3 * (i % 20 == 0))
