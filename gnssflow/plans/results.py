@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gnssflow.operators import positions as pos, runs as run_reports, solutions
 from gnssflow.plans.processing import PLAN_JOBS_SQL, stored_inputs
 from gnssflow.session import new_run_dir
+from gnssflow.sources.files import read_solution_files
 from gnssflow.sources.results import replace_results
 from gnssflow.sources.tables import read_table
 
@@ -48,6 +49,22 @@ def load_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_results(spark, solutions.positions(lines, runs), f"{run}/results")
 
 
+def load_solution_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions in the solver output files under a folder, whatever became of the attempts that wrote them.
+
+    Each carries its file, as '<folder>/<file name>', and line number.  Lines that should hold a position but
+    don't are listed in the same way, with the reason, in the run's ``invalid_lines`` table.
+    """
+    run = new_run_dir(spark, "load_solution_files")
+    lines = read_solution_files(spark, [folder])
+    file = F.array_join(F.slice(F.split("path", "/"), -2, 2), "/")
+    lines = solutions.classify_lines(lines.withColumn("run_id", file).drop("path"))
+    solutions.invalid_of_classified(lines).select(F.col("run_id").alias("file"), "line_no", "line", "reason") \
+        .write.parquet(f"{run}/invalid_lines")
+    return solutions.parsed_positions(lines).withColumnRenamed("run_id", "file") \
+        .withColumn("name", F.regexp_replace(F.element_at(F.split("file", "/"), -1), r"\.pos\z", ".conf"))
+
+
 def reconcile_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the results table with each planned job's latest successful output.
 

@@ -25,13 +25,15 @@ def read_profile_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_solution_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of solver output files, numbered from 1, ready for ``solutions.parse_positions``.
 
-    Files are named '<stem>_<profile>.pos', as the runner names them.  Returns ``path``, ``run_id`` (a hash
-    of the path), ``name`` and ``profile``, which give the solution its label, ``line_no`` and ``line``.
+    ``paths`` are '.pos' files, or folders that hold some at any depth.  Files are named
+    '<stem>_<profile>.pos', as the runner names them.  Returns ``path``, ``run_id`` (a hash of the path),
+    ``name`` and ``profile``, which give the solution its label, ``line_no`` and ``line``.  Bytes that aren't
+    UTF-8 spoil their own line only.
     """
-    texts = (spark.read.format("binaryFile").load(paths)
-             .select("path", F.decode("content", "UTF-8").alias("text")))
+    texts = (spark.read.format("binaryFile").option("pathGlobFilter", "*.pos").option("recursiveFileLookup", True)
+             .load(paths).select("path", F.col("content").cast("string").alias("text")))
     label = drop_suffix(basename("path"), 4)
-    return (texts.select("path", F.split(F.regexp_replace("text", "\n$", ""), "\n").alias("lines"))
+    return (texts.select("path", F.split(F.regexp_replace("text", r"\n\z", ""), "\n").alias("lines"))
             .select("path", F.posexplode("lines").alias("pos", "line"))
             .select("path", F.xxhash64("path").alias("run_id"),
                     F.concat(F.regexp_replace(label, "_[^_]*$", ""), F.lit(".pos")).alias("name"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from gnssflow.operators.solutions import parse_positions
+from gnssflow.plans import results
+from gnssflow.session import work_root
 from gnssflow.sources.catalog import CatalogTable, import_delimited_catalog, read_delimited_catalog
 from gnssflow.sources.files import read_profile_files, read_solution_files
 
@@ -34,6 +37,25 @@ def test_solution_files_become_positions(spark, scratch_dir):
         [("aaaa0010_PPP.conf", 1772409601, 3.25, 9.0)]
 
 
+def test_loading_a_folder_of_solution_files(spark, scratch_dir):
+    # Made-up solver output: two runs with a file of one name, a line cut short, bad bytes and a file without lines.
+    values = " 1.5 2 3 1 5 0 0 0 0 0 0 0 9"
+    files = {"7/aaaa0010_PPP.pos": f"% header\n\n2026/03/02 00:00:01.5{values}\r\n2026/03/02 00:00\n".encode(),
+             "8/aaaa0010_PPP.pos": f"\xff\n2026/03/02 00:00:02.9{values}\n2026/13/02 00:00:02.9{values}".encode("latin-1"),
+             "8/bbbb0010_SPP.pos": b"", "8/notes.txt": f"2026/03/02 00:00:02.9{values}".encode()}
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/in/{name}"), exist_ok=True)
+        with open(f"{scratch_dir}/in/{name}", "wb") as fh:
+            fh.write(content)
+    before = set(glob.glob(f"{work_root(spark)}/gnssflow/load_solution_files/*"))
+    got = results.load_solution_files(spark, f"{scratch_dir}/in").orderBy("file").collect()
+    assert [tuple(r)[:5] for r in got] == [("7/aaaa0010_PPP.pos", 3, "aaaa0010_PPP.conf", 1772409601, 1.5),
+                                           ("8/aaaa0010_PPP.pos", 2, "aaaa0010_PPP.conf", 1772409602, 1.5)]
+    run, = set(glob.glob(f"{work_root(spark)}/gnssflow/load_solution_files/*")) - before
+    assert {(r.file, r.line_no, r.reason) for r in spark.read.parquet(f"{run}/invalid_lines").collect()} == \
+        {("7/aaaa0010_PPP.pos", 4, "token_count"), ("8/aaaa0010_PPP.pos", 3, "bad_value")}
+
+
 def test_delimited_catalog_keeps_every_line(spark, scratch_dir):
     # Made-up catalog lines, with the row and the report that each should give.
     cases = [('aaaa0010.26o,obs,/tmp/gnss/a "b".26o,10,20', ("aaaa0010.26o", "obs", '/tmp/gnss/a "b".26o', 10, 20), None),
