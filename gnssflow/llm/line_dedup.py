@@ -1,6 +1,6 @@
 """Removal of repeated and nearly repeated lines.
 
-Of equal lines the first in document order stays.  Lines that differ in at most two
+Of equal lines the first in document order stays, unless an earlier line that stays is nearly equal.  Lines that differ in at most two
 characters are found with a segment index: a long line is cut into three segments, of which two
 edits leave at least one intact, at nearly its old place; a line of medium length into four, of
 which they leave two.  Lines that share such segments of the same length class meet there, and an
@@ -201,15 +201,22 @@ def texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Ids of distinct lines to which an earlier line is nearly equal.
+    """Ids of distinct lines that are nearly equal to an earlier line that stays.
 
     In each bucket of a segment, lines are first compared with the earliest one.  Only lines
-    that this leaves open meet the other earlier lines of their buckets.
+    that this leaves open meet the other earlier lines of their buckets.  Where the near lines of
+    a line go themselves, it meets the lines that stay, and those still open begin again among
+    themselves.  Each time the earliest of every chain are settled, so few repeats are needed.
     """
     me = F.struct(*PLACE, *LINE, "length")
     posted = lines.where("keys is not null").select(F.explode("keys").alias("key"), me.alias("me"))
-    crowded = posted.groupBy("key").agg(F.min("me").alias("first"), F.max("me").alias("last")).where("first <> last")
-    posted = stored(posted.join(crowded.select("key", "first"), "key"), "line-buckets")
+
+    def crowded(members: DataFrame) -> DataFrame:
+        """Members (key, me) of buckets that hold several lines, with the first of each."""
+        ends = members.groupBy("key").agg(F.min("me").alias("first"), F.max("me").alias("last"))
+        return stored(members.join(ends.where("first <> last").select("key", "first"), "key"), "line-buckets")
+
+    posted = crowded(posted)
     texts = texts_at(posted.select("me.doc_id", "me.pos").distinct(), docs)
     odd = {name: texts.select(*(F.col(c).alias(f"{name}_{c}") for c in [*LINE, "odd"])) for name in ("a", "b")}
 
@@ -225,22 +232,42 @@ def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        """Near lines among pairs: the later line's id, and the earlier one's in ``near_a`` and ``near_b``."""
         sides = [texts.select(*(F.col(c).alias(f"{x}_{c}") for c in LINE), F.col("line").alias(x))
                  for x in ("one", "other")]
         same = [[F.col(f"{name}.{c}") == F.col(f"{x}_{c}") for c in LINE] for name, x in (("a", "one"), ("b", "other"))]
-        return stored(stored(pairs.repartition(tasks, "a"), "line-pairs").join(sides[0], same[0]).join(sides[1], same[1])
+        return stored(stored(pairs.select("a", "b").distinct().repartition(tasks, "a"), "line-pairs")
+                      .join(sides[0], same[0]).join(sides[1], same[1])
                       .where(near_lines(F.col("one"), F.col("other")))
-                      .select("a.line_a", "a.line_b").distinct(), "near-lines")
-
-    later = posted.where("me <> first")
-    with_first = later.select(F.col("me").alias("a"), F.col("first").alias("b"))
-    near_first = confirm(with_odd(with_odd(with_first, "a"), "b").where(alike).select("a", "b").distinct())
-    still_open = with_odd(later.select("key", F.col("me").alias("a"), "me.line_a", "me.line_b")
-                          .join(near_first, LINE, "left_anti").select("key", "a"), "a")
-    others = with_odd(later.select("key", F.col("me").alias("b")), "b")
-    rest = still_open.withColumnRenamed("key", "bucket").join(
-        others, (F.col("bucket") == F.col("key")) & (F.col("b") < F.col("a")) & alike)
-    return near_first.union(confirm(rest.select("a", "b").distinct()))
+                      .select("a.line_a", "a.line_b", F.col("b.line_a").alias("near_a"), F.col("b.line_b").alias("near_b")),
+                      "near-lines")
+
+    def meet(later: DataFrame, others: DataFrame) -> DataFrame:
+        """Near lines among lines and the earlier ones of ``others`` in their buckets."""
+        ours = with_odd(later.select(F.col("key").alias("bucket"), F.col("me").alias("a")), "a")
+        theirs = with_odd(others.select("key", F.col("me").alias("b")), "b")
+        return confirm(ours.join(theirs, (F.col("bucket") == F.col("key")) & (F.col("b") < F.col("a")) & alike))
+
+    def without(members: DataFrame, ids: DataFrame) -> DataFrame:
+        return members.withColumns({c: F.col(f"me.{c}") for c in LINE}).join(ids, LINE, "left_anti").drop(*LINE)
+
+    repeats = None
+    while True:
+        later = posted.where("me <> first")
+        with_first = later.select(F.col("me").alias("a"), F.col("first").alias("b"))
+        near_first = confirm(with_odd(with_odd(with_first, "a"), "b").where(alike))
+        near = near_first.union(meet(without(later, near_first), later))
+        # Lines without an earlier near line stay, so those near them go.
+        leaning = near.select(F.col("line_a").alias("near_a"), F.col("line_b").alias("near_b"))
+        settled = stored(near.join(leaning, ["near_a", "near_b"], "left_anti").select(*LINE).distinct(), "line-repeats")
+        repeats = settled if repeats is None else repeats.union(settled)
+        unsure = stored(near.select(*LINE).distinct().join(settled, LINE, "left_anti"), "unsure-lines")
+        if unsure.isEmpty():
+            return repeats
+        members = posted.withColumns({c: F.col(f"me.{c}") for c in LINE}).join(unsure, LINE, "left_semi").drop(*LINE)
+        settled = meet(members, without(posted, near)).select(*LINE).distinct()
+        repeats = repeats.union(settled)
+        posted = crowded(without(members, settled).select("key", "me"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -268,15 +295,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     places = stored(repeated_lines(texts), "repeated-places")
-    dropped = places.groupBy("doc_id").agg(F.collect_list("pos").alias("_dropped"))
+    gone = "_dropped" + "_" * max(map(len, docs.columns))  # longer than any name that ``docs`` may hold
+    dropped = places.groupBy("doc_id").agg(F.collect_list("pos").alias(gone))
     if places.count() <= 1_000_000:
         dropped = F.broadcast(dropped)
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_dropped", i))
+    kept = F.filter(lines, lambda line, i: ~F.array_contains(gone, i))
     return docs.join(dropped, "doc_id", "left") \
         .withColumn("n_lines", F.when(F.col("text").isNotNull(), F.size(lines)).otherwise(0)) \
-        .withColumn("n_dropped", F.coalesce(F.when(F.col("_dropped").isNotNull(), F.size("_dropped")), F.lit(0))) \
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))) \
+        .withColumn("n_dropped", F.coalesce(F.when(F.col(gone).isNotNull(), F.size(gone)), F.lit(0))) \
+        .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))) \
         .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
 
 

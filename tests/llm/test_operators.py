@@ -65,6 +65,38 @@ def test_short_lines_are_compared_across_documents(spark):
     assert all(found[2 * i] for i in range(len(pairs)))
 
 
+def test_lines_stay_unless_a_line_that_stays_is_near(spark):
+    # Made-up lines: chains in which neighbours differ by few edits, unrelated lines with a common half, and copies.
+    rng, lines = random.Random(7), []
+    for length in (15, 30, 50, 90, 120):
+        line = "".join(rng.choice("abcdefghij ") for _ in range(length - 1)) + "."
+        for _ in range(12):
+            at = rng.randrange(len(line) - 1)
+            line = line[:at] + rng.choice("XYZ") + line[at + 1:]
+            lines.append(line)
+    lines += ["The same beginning of many lines of one site, " + "".join(rng.choice("abcdefghij") for _ in range(40))
+              for _ in range(40)]
+    rng.shuffle(lines)
+    lines += lines[:10]
+    docs = spark.createDataFrame(list(enumerate(lines)), "_dropped long, text string") \
+        .withColumn("doc_id", F.col("_dropped"))
+    found = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("text <> ''").collect()}
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    kept = []
+    for i, line in enumerate(lines):
+        if not any(distance(line, lines[k]) <= (1 if min(len(line), len(lines[k])) < 20 else 2) for k in kept):
+            kept.append(i)
+    assert found == set(kept) and len(kept) > 50
+
+
 def test_near_lines_of_all_lengths_share_a_key(spark):
     rng, rows = random.Random(4), []
     for length in [*range(10, 101)] * 12:
