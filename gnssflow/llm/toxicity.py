@@ -231,7 +231,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     for i in range(BANDS):  # of copies, a hash of the text decides which one stays
         training = training.groupBy(f"likeness_{i}", "toxic") \
             .agg(F.min_by(F.struct(*[c for c in training.columns if c not in (f"likeness_{i}", "toxic")]),
-                          F.struct(F.xxhash64("text"), "text")).alias("first")).select("first.*", "toxic")
+                          F.xxhash64("text")).alias("first")).select("first.*", "toxic")
     training = stored(training.select("text", "toxic"), "training-documents")
     totals = dict(training.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
