@@ -268,6 +268,8 @@ def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
         settled = meet(members, without(posted, near)).select(*LINE).distinct()
         repeats = repeats.union(settled)
         posted = crowded(without(members, settled).select("key", "me"))
+        if posted.isEmpty():
+            return repeats
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
