@@ -9,7 +9,7 @@ from dataclasses import replace
 from conftest import tables
 from pyspark.sql import functions as F
 
-from gnssflow.operators import balance, profiles as prof
+from gnssflow.operators import balance, profiles as prof, runner
 from gnssflow.operators.runner import CommandSolver
 from gnssflow.plans import processing
 from gnssflow.plans.ingest import IngestRun
@@ -143,3 +143,20 @@ def test_neighbours_share_tasks(spark):
     tasks = shared.groupBy("task").agg(F.count("*").alias("rows"), F.countDistinct("files").alias("kinds")).collect()
     assert len(tasks) == 40 and all(r.rows == 25 and r.kinds == 1 for r in tasks)
     assert balance.share_out(rows.limit(0), "seconds", 3, [F.col("id")]).collect() == []
+
+
+def test_many_short_jobs_run_in_few_tasks(spark, monkeypatch):
+    # Made-up jobs and files; the solver does nothing.
+    monkeypatch.setattr(runner, "TASKS_PER_CORE", 2)
+    items = spark.range(60).selectExpr(
+        "concat('n', id) as name", "'nav' as nav_path", "concat('obs', id) as obs_path", "'clk' as clk_path", "'sp3' as sp3_path",
+        "if(id = 7, null, 'ion') as ionex_path", "id as rover_time_start", "id + 1 as rover_time_end",
+        "array(named_struct('profile', 'P.conf', 'config', 'a=1', 'output', 'x.pos', 'args', array('-k'))) as jobs", "1.0D as seconds")
+    files = spark.createDataFrame([(p, b"made up") for p in ["nav", "clk", "sp3", "ion", *(f"obs{i}" for i in range(60))]],
+                                  "path string, content binary")
+    runs = runner.run_jobs(items, files, lambda workdir, args: (0, str(len(os.listdir(workdir)))), jobs_per_batch=1) \
+        .withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.name for r in runs) == sorted(f"n{i}" for i in range(60))
+    assert len({r.task for r in runs}) <= 2 * spark.sparkContext.defaultParallelism
+    assert {(r.name == "n7", r.status, r.log) for r in runs} == {
+        (False, "ok", "6"), (True, "missing_input", "missing input files: None")}
