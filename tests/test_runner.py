@@ -9,10 +9,11 @@ from dataclasses import replace
 from conftest import tables
 from pyspark.sql import functions as F
 
-from gnssflow.operators import balance, profiles as prof, runner
+from gnssflow.operators import balance, profiles as prof, runner, solutions
 from gnssflow.operators.runner import CommandSolver
 from gnssflow.plans import processing
 from gnssflow.plans.ingest import IngestRun
+from gnssflow.schemas import RESULTS
 
 
 def _script(folder: str, refused: str = "SPP.conf") -> str:
@@ -160,3 +161,17 @@ def test_many_short_jobs_run_in_few_tasks(spark, monkeypatch):
     assert len({r.task for r in runs}) <= 2 * spark.sparkContext.defaultParallelism
     assert {(r.name == "n7", r.status, r.log) for r in runs} == {
         (False, "ok", "6"), (True, "missing_input", "missing input files: None")}
+
+
+def test_positions_of_own_output_need_no_shuffle(spark, capsys):
+    # Made-up solver output with a comment, a position, a repeated position and a broken line.
+    line = "2026/03/02 00:00:00.5 1 2 3 1 5 0 0 0 0 0 0 0 0"
+    runs = spark.createDataFrame([(1, "a.26o", "P.conf", 0, f"% made up\n{line}\n{line}\nbroken\n"), (2, "b.26o", "P.conf", 3, None)],
+                                 "run_id long, name string, profile string, exit_code int, output string")
+    lines = runner.output_lines(runs)
+    found = solutions.output_positions(lines)
+    assert found.columns == [f.name for f in RESULTS.fields]
+    assert found.collect() == solutions.positions(lines, runs).collect() and found.count() == 2
+    capsys.readouterr()
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
