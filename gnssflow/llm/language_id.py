@@ -145,7 +145,7 @@ def fit_languages(docs: DataFrame) -> ContextTrees | None:
     chosen = stored(hashed.groupBy("lang", "hash").agg(F.lit(1)).withColumn("place", F.row_number().over(order))
                     .where(F.col("place") <= TRAINING_TEXTS).select("lang", "hash"), "training-texts")
     texts = hashed.join(broadcast_up_to(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
-    counts = context_counts(texts).toPandas()
+    counts = context_counts(texts).toArrow().to_pandas()  # as Arrow, since there are over a million rows
     return ContextTrees(sorted(counts["lang"].unique()), counts) if len(counts) else None
 
 
