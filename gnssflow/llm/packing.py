@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gnssflow.llm.common import read_table, stored
-from gnssflow.llm.word_ids import END_ID, WordIds, default_tokenizer
+from gnssflow.llm.word_ids import END_ID, default_tokenizer, shared_word_ids
 
 SEQUENCE_TOKENS = 1024
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
@@ -113,12 +113,12 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
     numbers the pieces of one length within the task that wrote them.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(tokenizer_path), END_ID.to_bytes(4, "little")
+        words, end = shared_word_ids(tokenizer_path), END_ID.to_bytes(4, "little")
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = words.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], words.encode_all(batch["text"])):
+                ids += end
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gnssflow.llm.common import read_table
 from gnssflow.llm.id_coder import decode_block, encode_block
-from gnssflow.llm.word_ids import END_ID, WordIds, default_tokenizer
+from gnssflow.llm.word_ids import END_ID, default_tokenizer, shared_word_ids
 from gnssflow.session import new_run_dir
 
 BLOCK_TOKENS = 1 << 20
@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str,
     order the blocks.  Null texts hold only the end id.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(tokenizer_path), END_ID.to_bytes(4, "little")
+        words, end = shared_word_ids(tokenizer_path), END_ID.to_bytes(4, "little")
         part, block = TaskContext.get().partitionId(), 0
         doc_ids, texts, waiting = [], [], 0
 
@@ -44,9 +44,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str,
                                  "lengths": [lengths], "ids": [data]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, ids in zip(batch["doc_id"], words.encode_all(batch["text"])):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                texts.append(words.encode(text) + end)
+                texts.append(ids + end)
                 waiting += len(texts[-1]) // 4
                 if waiting >= block_tokens:
                     yield close()

@@ -1,22 +1,30 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker.
-
-A byte-level tokenizer never joins characters across a single blank between
-two words, so a text is cut there, and the ids of its words are looked up.
-Words not seen before go through the tokenizer file's own pre-tokenizer and
-model.  Texts with runs of white space that a cut could split are encoded whole, and so are
-texts that hold one of the tokenizer's added tokens, such as an end-of-text mark.
+"""Token ids of whole texts, with the distinct words of many texts encoded once.
+
+A byte-level tokenizer never joins characters across a single blank or line break
+between two words, so texts are cut there.  Their distinct words go through the tokenizer
+file's own pre-tokenizer and model, and the ids are put together again by array operations.
+Texts with runs of white space that a cut could split are encoded whole, and so are texts that
+hold one of the tokenizer's added tokens, such as an end-of-text mark, and all texts if the
+tokenizer has tokens that join line breaks to other characters.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Punctuation that often ends a word; it is always a token of its own there.
 ENDINGS = ".,;:!?"
-#: A blank with white space on both sides, or at the end after white space.
-RUN_OF_BLANKS = re.compile(r"\s (?:\s|\Z)")
+#: Two white-space characters followed by another or by the end.
+RUN_OF_BLANKS = re.compile(r"\s\s(?:\s|\Z)")
+#: Words per call of the tokenizer's model.
+WORDS_PER_CALL = 50
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -38,58 +46,119 @@ class _Alphabet(dict):
         return self[code]
 
 
-class WordIds(dict):
-    """Maps a word to the ids of a blank and the word, as little-endian uint32 bytes.
+def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``data`` with these starts and lengths, one after the other."""
+    shifts = starts - (np.cumsum(lengths) - lengths)
+    return data[np.arange(lengths.sum()) + np.repeat(shifts, lengths)]
 
-    Holds ``limit`` recent words and the generation before them, so memory
-    stays bounded while frequent words survive.
-    """
 
-    def __init__(self, tokenizer_path: str, limit: int = 150_000):
-        super().__init__()
+def strings(values: pa.StringArray) -> list[str]:
+    """Like ``to_pylist``, which takes several times as long."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+class WordIds:
+    """Encodes texts in groups of about ``limit`` characters, which bounds the memory it needs."""
+
+    def __init__(self, tokenizer_path: str, limit: int = 1 << 23):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_path), limit
         if self.tokenizer.normalizer is not None:
             raise ValueError("a tokenizer with a normalizer can't be cut at blanks")
-        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.tokenize = self.tokenizer.model.tokenize
-        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.uncut = re.compile("|".join([RUN_OF_BLANKS.pattern, *added]))
-        self.alphabet, self.endings = _Alphabet(self.split), {"": b""}
-        self.limit, self.older = limit, {}
-
-    def piece(self, text: str) -> bytes:
-        return array("I", [t.id for part, _ in self.split(text)
-                           for t in self.tokenize(part)]).tobytes()
-
-    def new_word(self, word: str) -> bytes:
-        """Letters, and punctuation after them, need no search for places to split."""
-        stem = word.rstrip(ENDINGS)
-        if not stem.isalpha():
-            return self.piece(" " + word)
-        ending = word[len(stem):]
-        if ending not in self.endings:
-            self.endings[ending] = self.piece(ending)
-        tokens = self.tokenize((" " + stem).translate(self.alphabet))
-        return array("I", [t.id for t in tokens]).tobytes() + self.endings[ending]
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.older.get(word)
-        if found is None:
-            found = self.new_word(word)
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
-        self[word] = found
+        self.model = Tokenizer(self.tokenizer.model)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.alphabet = _Alphabet(self.tokenizer.pre_tokenizer.pre_tokenize_str)
+        self.blank, self.line = self.alphabet[ord(" ")], self.alphabet[ord("\n")]
+        spaces = "".join(self.alphabet[ord(char)] for char in " \t\n\v\f\r\xa0")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.cuts = not any(self.line in token and token.strip(spaces) for token in vocabulary)
+        self.first = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.first[[i for token, i in vocabulary.items() if token.startswith((self.blank, self.line))]] = True
+
+    def letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters alone, which need no search for places to split, and where each begins."""
+        calls = []
+        for i in range(0, len(words), WORDS_PER_CALL):
+            text = (" " + " ".join(words[i:i + WORDS_PER_CALL])).replace(" \n", "\n")
+            calls.append(text.replace(" ", self.blank).replace("\n", self.line) if text.isascii()
+                         else text.translate(self.alphabet))
+        found = self.model.encode_batch_fast(calls, add_special_tokens=False)
+        ids = np.concatenate([np.array(call.ids, "<u4") for call in found] or [np.empty(0, "<u4")])
+        # No token joins letters to a blank or line break after them, so each word's ids begin
+        # with the next token that begins with one.
+        starts = np.flatnonzero(self.first[ids])
+        if len(starts) != len(words):
+            raise ValueError("a tokenizer with tokens of several words can't be cut at blanks")
+        return ids, starts
+
+    def distinct_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words, with the start and length of each word's ids.
+
+        Words after a line break begin with it, all others follow a blank that isn't written.
+        """
+        stems = pc.utf8_rtrim(words, ENDINGS)
+        plain = pc.utf8_is_alpha(pc.utf8_ltrim(stems, "\n"))
+        forms = stems.filter(plain).dictionary_encode()
+        data, starts = self.letters(strings(forms.dictionary))
+        # Parts are stems, then whatever else occurs; a word is a stem and an ending, or one other part.
+        others = {"": 0}
+
+        def part(text: str) -> int:
+            return others.setdefault(text, len(others))
+
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        parts = np.full((len(words), 2), len(starts))
+        parts[is_plain, 0] = forms.indices.to_numpy()
+        tails = (pc.binary_length(words).to_numpy() - pc.binary_length(stems).to_numpy()) * is_plain
+        ended = np.flatnonzero(tails)
+        parts[ended, 1] += np.array([part(word[-n:]) for word, n in zip(
+            strings(words.take(pa.array(ended))), tails[ended].tolist())], dtype=np.int64)
+        parts[~is_plain, 0] += np.array([part(word if word.startswith("\n") else " " + word)
+                                         for word in strings(words.filter(pc.invert(plain)))], dtype=np.int64)
+        rest = [found.ids for found in self.tokenizer.encode_batch_fast(list(others), add_special_tokens=False)]
+        lengths = np.concatenate([np.diff(starts, append=len(data)), [len(ids) for ids in rest]]).astype(np.int64)
+        data = np.concatenate([data, np.array([i for ids in rest for i in ids], "<u4")])
+        ids = gather(data, (np.cumsum(lengths) - lengths)[parts.ravel()], lengths[parts.ravel()])
+        lengths = lengths[parts].sum(axis=1)
+        return ids, np.cumsum(lengths) - lengths, lengths
+
+    def encode_group(self, texts: list[str]) -> list[bytes]:
+        found, cut = [b""] * len(texts), []
+        for i, text in enumerate(texts):
+            # A line break before the text gives its first word the form of the others.
+            if not self.cuts or RUN_OF_BLANKS.search("\n" + text) or any(token in text for token in self.added):
+                found[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            elif text:
+                cut.append(i)
+        if cut:
+            words = pc.split_pattern(pa.array(["\n" + texts[i].replace("\n", " \n") for i in cut], pa.string()), " ")
+            coded = words.flatten().dictionary_encode()
+            ids, starts, lengths = self.distinct_words(coded.dictionary)
+            order = coded.indices.to_numpy()
+            ends = np.append(0, np.cumsum(lengths[order]))[words.offsets.to_numpy()]
+            data = gather(ids, starts[order], lengths[order]).tobytes()
+            for i, a, b in zip(cut, ends[:-1].tolist(), ends[1:].tolist()):
+                found[i] = data[4 * a + 4:4 * b]
         return found
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text as little-endian uint32 bytes; null has none."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= self.limit:
+                yield from self.encode_group(group)
+                group, size = [], 0
+        yield from self.encode_group(group)
+
     def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text; null has none."""
-        if not text:
-            return b""
-        if self.uncut.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        first, *rest = text.split(" ")
-        return self.piece(first) + b"".join(map(self.__getitem__, rest))
+        return next(self.encode_all([text]))
+
+
+@lru_cache(maxsize=1)
+def shared_word_ids(tokenizer_path: str) -> WordIds:
+    """One encoder per worker process, so that the tokenizer file is read once."""
+    return WordIds(tokenizer_path)

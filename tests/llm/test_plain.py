@@ -23,6 +23,16 @@ def test_word_ids_equal_whole_encoding():
             == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_many_texts_are_encoded_once():
+    words, tokenizer = WordIds(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    calls, letters = [], words.letters
+    words.letters = lambda found: calls.extend(found) or letters(found)
+    texts = ["one two, three", None, "two. (three)\none", "", "a  b \n", "été two!\nthree <|endoftext|>", "two été's\n\ntwo"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_all(texts)] \
+        == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert len(calls) == len(set(calls)) and calls.count(" two") + calls.count("two") == 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 129, 5000])
 def test_coder_round_trip_and_damage(n):
     rng = np.random.default_rng(n)
