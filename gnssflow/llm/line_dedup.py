@@ -200,6 +200,17 @@ def texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
                   "line-texts")
 
 
+def crowded(members: DataFrame) -> DataFrame:
+    """Members (key, me) of buckets that hold several lines, with the first of each.
+
+    Most keys occur once.  They are told by counts alone, so that lines are only compared in the others.
+    """
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members = stored(members.join(shared, "key", "left_semi"), "shared-keys")
+    ends = members.groupBy("key").agg(F.min("me").alias("first"), F.max("me").alias("last"))
+    return stored(members.join(ends.where("first <> last").select("key", "first"), "key"), "line-buckets")
+
+
 def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Ids of distinct lines that are nearly equal to an earlier line that stays.
 
@@ -211,11 +222,6 @@ def near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
     me = F.struct(*PLACE, *LINE, "length")
     posted = lines.where("keys is not null").select(F.explode("keys").alias("key"), me.alias("me"))
 
-    def crowded(members: DataFrame) -> DataFrame:
-        """Members (key, me) of buckets that hold several lines, with the first of each."""
-        ends = members.groupBy("key").agg(F.min("me").alias("first"), F.max("me").alias("last"))
-        return stored(members.join(ends.where("first <> last").select("key", "first"), "key"), "line-buckets")
-
     posted = crowded(posted)
     texts = texts_at(posted.select("me.doc_id", "me.pos").distinct(), docs)
     odd = {name: texts.select(*(F.col(c).alias(f"{name}_{c}") for c in [*LINE, "odd"])) for name in ("a", "b")}

@@ -111,6 +111,11 @@ def test_near_lines_of_all_lengths_share_a_key(spark):
         line_dedup.segment_keys(F.col("a")), line_dedup.segment_keys(F.col("b")))).count() == 0
 
 
+def test_only_buckets_of_several_lines_are_kept(spark):
+    members = spark.createDataFrame([(1, "a"), (2, "c"), (2, "b"), (3, "d"), (3, "d"), (4, "b")], "key long, me string")
+    assert sorted(line_dedup.crowded(members).select("key", "me", "first").collect()) == [(2, "b", "b"), (2, "c", "b")]
+
+
 def test_edit_distance(spark):
     pairs = spark.createDataFrame([("abcdef", "abxdef"), ("abcdef", "bcdefg"), ("abcdef", "fedcba"), ("é", ""),
                                    ("", ""), ("aaaa", "aabbaa"), ("abcabc", "cabcab")], "a string, b string")
