@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ ENDINGS = ".,;:!?"
 RUN_OF_BLANKS = re.compile(r"\s\s(?:\s|\Z)")
 #: Words per call of the tokenizer's model.
 WORDS_PER_CALL = 50
+#: Results of a tokenizer held at once; they take far more memory than their ids.
+RESULTS_AT_ONCE = 256
+#: Parts of a group of texts; split words and ids are held for one part at a time.
+PARTS = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -57,6 +62,16 @@ def strings(values: pa.StringArray) -> list[str]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def ids_one_after_another(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, and how many each text has."""
+    ids, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+    for i in range(0, len(texts), RESULTS_AT_ONCE):
+        found = [x.ids for x in tokenizer.encode_batch_fast(texts[i:i + RESULTS_AT_ONCE], add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+        lengths.append(np.fromiter(map(len, found), np.int64))
+    return np.concatenate(ids), np.concatenate(lengths)
+
+
 class WordIds:
     """Encodes texts in groups of about ``limit`` characters, which bounds the memory it needs."""
 
@@ -84,8 +99,7 @@ class WordIds:
             text = (" " + " ".join(words[i:i + WORDS_PER_CALL])).replace(" \n", "\n")
             calls.append(text.replace(" ", self.blank).replace("\n", self.line) if text.isascii()
                          else text.translate(self.alphabet))
-        found = self.model.encode_batch_fast(calls, add_special_tokens=False)
-        ids = np.concatenate([np.array(call.ids, "<u4") for call in found] or [np.empty(0, "<u4")])
+        ids, _ = ids_one_after_another(self.model, calls)
         # No token joins letters to a blank or line break after them, so each word's ids begin
         # with the next token that begins with one.
         starts = np.flatnonzero(self.first[ids])
@@ -117,42 +131,51 @@ class WordIds:
             strings(words.take(pa.array(ended))), tails[ended].tolist())], dtype=np.int64)
         parts[~is_plain, 0] += np.array([part(word if word.startswith("\n") else " " + word)
                                          for word in strings(words.filter(pc.invert(plain)))], dtype=np.int64)
-        rest = [found.ids for found in self.tokenizer.encode_batch_fast(list(others), add_special_tokens=False)]
-        lengths = np.concatenate([np.diff(starts, append=len(data)), [len(ids) for ids in rest]]).astype(np.int64)
-        data = np.concatenate([data, np.array([i for ids in rest for i in ids], "<u4")])
+        rest, rest_lengths = ids_one_after_another(self.tokenizer, list(others))
+        lengths = np.concatenate([np.diff(starts, append=len(data)), rest_lengths])
+        data = np.concatenate([data, rest])
         ids = gather(data, (np.cumsum(lengths) - lengths)[parts.ravel()], lengths[parts.ravel()])
         lengths = lengths[parts].sum(axis=1)
         return ids, np.cumsum(lengths) - lengths, lengths
 
-    def encode_group(self, texts: list[str]) -> list[bytes]:
-        found, cut = [b""] * len(texts), []
-        for i, text in enumerate(texts):
-            # A line break before the text gives its first word the form of the others.
-            if not self.cuts or RUN_OF_BLANKS.search("\n" + text) or any(token in text for token in self.added):
-                found[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            elif text:
-                cut.append(i)
-        if cut:
-            words = pc.split_pattern(pa.array(["\n" + texts[i].replace("\n", " \n") for i in cut], pa.string()), " ")
-            coded = words.flatten().dictionary_encode()
-            ids, starts, lengths = self.distinct_words(coded.dictionary)
+    def split(self, texts: list[str]) -> tuple[list[bool], pa.Int32Array, pa.DictionaryArray]:
+        """Whether each text can be cut, where the words of those that can begin, and their words."""
+        # A line break before the text gives its first word the form of the others.
+        cut = [self.cuts and not RUN_OF_BLANKS.search("\n" + text) and not any(token in text for token in self.added)
+               for text in texts]
+        words = pc.split_pattern(pa.array(["\n" + text.replace("\n", " \n") for text in compress(texts, cut)],
+                                          pa.string()), " ")
+        return cut, words.offsets, words.flatten().dictionary_encode()
+
+    def encode_group(self, parts: list[list[str]]) -> Iterator[bytes]:
+        """Ids of the texts in all parts.  Only words are shared by the parts; ids are put together part by part."""
+        cuts, offsets, words = zip(*map(self.split, parts))
+        words = pa.chunked_array(words).unify_dictionaries().chunks
+        ids, starts, lengths = self.distinct_words(words[0].dictionary)
+        for texts, cut, edges, coded in zip(parts, cuts, offsets, words):
             order = coded.indices.to_numpy()
-            ends = np.append(0, np.cumsum(lengths[order]))[words.offsets.to_numpy()]
+            ends = np.append(0, np.cumsum(lengths[order]))[edges.to_numpy()].tolist()
             data = gather(ids, starts[order], lengths[order]).tobytes()
-            for i, a, b in zip(cut, ends[:-1].tolist(), ends[1:].tolist()):
-                found[i] = data[4 * a + 4:4 * b]
-        return found
+            places = zip(ends, ends[1:])
+            for text, is_cut in zip(texts, cut):
+                if is_cut:
+                    a, b = next(places)
+                    yield data[4 * a + 4:4 * b]
+                else:
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text as little-endian uint32 bytes; null has none."""
-        group, size = [], 0
+        parts, size = [[]], 0
         for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
+            parts[-1].append(text or "")
+            size += len(parts[-1][-1])
             if size >= self.limit:
-                yield from self.encode_group(group)
-                group, size = [], 0
-        yield from self.encode_group(group)
+                yield from self.encode_group(parts)
+                parts, size = [[]], 0
+            elif size >= len(parts) * self.limit / PARTS:
+                parts.append([])
+        yield from self.encode_group(parts)
 
     def encode(self, text: str | None) -> bytes:
         return next(self.encode_all([text]))

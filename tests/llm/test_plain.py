@@ -1,6 +1,7 @@
 """Parts that need no Spark, against brute force or as exact round trips."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -33,6 +34,28 @@ def test_words_of_many_texts_are_encoded_once():
     assert len(calls) == len(set(calls)) and calls.count(" two") + calls.count("two") == 1
 
 
+def test_encoding_holds_a_part_of_the_ids_at_once():
+    words, results = WordIds(default_tokenizer(), limit=1 << 20), []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            results.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    words.model, words.tokenizer = Counting(words.model), Counting(words.tokenizer)
+    texts = [" ".join(f"w{(i * j) % 5000}" for j in range(200)) for i in range(1000)]
+    tracemalloc.start()
+    try:
+        size = sum(map(len, words.encode_all(texts)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * size and max(results) <= 256
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 129, 5000])
 def test_coder_round_trip_and_damage(n):
     rng = np.random.default_rng(n)
