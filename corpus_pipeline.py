@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gnssflow.llm import decontamination, line_dedup, near_copies, packing, toxicity
-from gnssflow.llm.common import broadcast_up_to, read_table, stored
+from gnssflow.llm.common import bound_text_batches, broadcast_up_to, read_table, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones finds toxic."""
+    bound_text_batches(spark)
     model = toxicity.fit_toxicity(docs, toxicity.training_labels(spark, tables_dir))
     return toxicity.score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
@@ -38,6 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    bound_text_batches(spark)
     return _without(docs, near_copies.near_copies(docs).where("not kept"))
 
 
@@ -49,6 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens."""
+    bound_text_batches(spark)
     return packing.pack_documents(docs)
 
 

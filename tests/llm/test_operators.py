@@ -4,11 +4,14 @@ import random
 import time
 import zlib
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gnssflow.llm import (decontamination, fixity, line_dedup, main_text, near_copies, neighbours, packing,
                           sharding, token_files, toxicity)
+from gnssflow.llm.common import BATCH_BYTES_CONF
 
 LONG = " ".join(f"w{i}" for i in range(60))
 # Made-up texts; the last column's name clashes with what operators add.
@@ -278,3 +281,21 @@ def test_texts_that_share_a_word_are_no_copies(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
     assert "grobian" in toxicity.fit_toxicity(docs, labels).lexicon.entries
+
+
+@pytest.mark.parametrize("limit, most", [("64m", 9), ("3000000b", 3)])
+def test_pipeline_hands_texts_to_python_in_small_batches(spark, limit, most):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    spark.conf.set(BATCH_BYTES_CONF, limit)
+    try:
+        texts = spark.range(20, numPartitions=1).select(F.col("id").alias("doc_id"),
+                                                        F.repeat(F.lit("ab cd "), 175_000).alias("text"))
+        corpus_pipeline.pack_sequences(spark, texts, "")
+        found = [row.n for row in texts.mapInPandas(sizes, "n int").collect()]
+    finally:
+        spark.conf.set(BATCH_BYTES_CONF, before)
+    assert sum(found) == 20 and max(found) <= most
