@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -51,20 +52,24 @@ class Predictor:
         share[int(np.argmax(self.counts))] += TOTAL - int(share.sum())
         self.share = share.astype(np.uint64)
         self.start = (np.cumsum(share) - share).astype(np.uint64)
-        self.id_at = np.repeat(np.arange(self.alphabet, dtype=np.int32), share)
         room = TOTAL - 3 * LEAST_SHARE
         by_two, by_one = LEAST_SHARE + self.right[:2] * room // self.right.sum(axis=0)
         self.edge_two = by_two.astype(np.uint64)
         self.edge_one = (by_two + by_one).astype(np.uint64)
 
+    def id_places(self) -> np.ndarray:
+        """The id at each place of the range, for decoding."""
+        return np.repeat(np.arange(self.alphabet, dtype=np.int32), self.share.view(np.int64))
+
     def guesses(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
         """Guess by two ids, guess by one, and the joint confidence."""
-        two = self.after_two.take((before * 40503 + last * 30011) & (PAIRS - 1))
-        one = self.after_one.take(last)
+        two = self.after_two[(before * 40503 + last * 30011) & (PAIRS - 1)]
+        one = self.after_one[last]
         return two >> 2, one >> 2, (two & 3) * 4 + (one & 3)
 
-    def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray) -> None:
-        two, one, sure = self.guesses(before, last)
+    def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray, guesses: Iterable[np.ndarray]) -> None:
+        """Adapt to ``ids``, for which these ``guesses`` were made since the last call."""
+        before, last, ids, two, one, sure = (x.ravel() for x in (before, last, ids, *guesses))
         by_two = ids == two
         outcome = 2 - (ids == one)
         outcome[by_two] = 0
@@ -113,7 +118,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     for first, last in _epochs(steps):
         before, prior, now = (grid[first + k:last + k] for k in range(3))
         two, one, sure = model.guesses(before, prior)
-        edge_two, edge_one = model.edge_two.take(sure), model.edge_one.take(sure)
+        edge_two, edge_one = model.edge_two[sure], model.edge_one[sure]
         by_two, by_one = now == two, now == one
         start = np.where(by_two, np.uint64(0), np.where(by_one, edge_two, edge_one))
         share = np.where(by_two, edge_two,
@@ -139,7 +144,7 @@ def encode_block(ids: np.ndarray) -> bytes:
                 emit(rows)
                 span[rows] <<= WORD
                 rows = rows[span[rows] < LOW_RANGE]
-        model.learn(before.ravel(), prior.ravel(), now.ravel())
+        model.learn(before, prior, now, (two, one, sure))
     for _ in range(3):
         emit(every)
     words = out[np.arange(out.shape[1]) < used[:, None]]
@@ -166,10 +171,12 @@ def decode_block(data: bytes) -> np.ndarray:
         at += 1
     span, top = np.full(lanes, STATE), np.uint64(TOTAL - 1)
     grid, model = np.zeros((steps + 2, lanes), dtype=np.int64), Predictor(alphabet)
+    guessed = np.empty((3, min(steps, MAX_STEPS), lanes), dtype=np.int64)
     for first, last in _epochs(steps):
+        id_at = model.id_places()
         for t in range(first, last):
-            two, one, sure = model.guesses(grid[t], grid[t + 1])
-            edge_two, edge_one = model.edge_two.take(sure), model.edge_one.take(sure)
+            guessed[:, t - first] = two, one, sure = model.guesses(grid[t], grid[t + 1])
+            edge_two, edge_one = model.edge_two[sure], model.edge_one[sure]
             span >>= np.uint64(SCALE)
             point = np.minimum(code // span, top)
             rows, by_two = np.flatnonzero(point >= edge_one), np.flatnonzero(point < edge_two)
@@ -178,13 +185,14 @@ def decode_block(data: bytes) -> np.ndarray:
             start[rows], share[rows] = edge_one[rows], np.uint64(TOTAL) - edge_one[rows]
             code -= span * start
             span *= share
-            span >>= np.uint64(SCALE)
-            ids = model.id_at[np.minimum(code[rows] // span[rows], top).astype(np.int64)]
+            inner = span[rows] >> np.uint64(SCALE)
+            rest = code[rows]
+            ids = id_at[np.minimum(rest // inner, top).view(np.int64)]
             found[rows] = ids
-            code[rows] -= span[rows] * model.start[ids]
-            share = np.full(lanes, np.uint64(TOTAL))
-            share[rows] = model.share[ids]
-            span *= share
+            code[rows] = rest - inner * model.start[ids]
+            span >>= np.uint64(SCALE)
+            span <<= np.uint64(SCALE)
+            span[rows] = inner * model.share[ids]
             grid[t + 2] = found
             rows = np.flatnonzero(span < LOW_RANGE)
             while len(rows):
@@ -192,7 +200,7 @@ def decode_block(data: bytes) -> np.ndarray:
                 at[rows] += 1
                 span[rows] <<= WORD
                 rows = rows[span[rows] < LOW_RANGE]
-        model.learn(*(grid[first + k:last + k].ravel() for k in range(3)))
+        model.learn(*(grid[first + k:last + k] for k in range(3)), guessed[:, :last - first])
     ids = grid[2:].T.ravel()[:n].astype("<u4")
     if zlib.crc32(ids.tobytes()) != crc:
         raise ValueError("checksum of a block of token ids doesn't match")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gnssflow.llm.id_coder import decode_block, encode_block
+from gnssflow.llm.id_coder import Predictor, decode_block, encode_block
 from gnssflow.llm.main_text import match_trees, read_page, tree_of
 from gnssflow.llm.near_copies import shingle_sets
 from gnssflow.llm.neighbours import rank_by_footrule
@@ -56,6 +56,15 @@ def test_encoding_holds_a_part_of_the_ids_at_once():
     assert peak < 2 * size and max(results) <= 256
 
 
+def test_coder_predicts_each_id_once(monkeypatch):
+    predicted, guesses = [], Predictor.guesses
+    monkeypatch.setattr(Predictor, "guesses", lambda self, before, last: predicted.append(last.size) or guesses(self, before, last))
+    ids = np.random.default_rng(3).integers(0, 50, 6400)
+    data = encode_block(ids)
+    assert sum(predicted) == len(ids)
+    assert np.array_equal(decode_block(data), ids) and sum(predicted) == 2 * len(ids)
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 129, 5000])
 def test_coder_round_trip_and_damage(n):
     rng = np.random.default_rng(n)
